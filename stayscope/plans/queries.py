@@ -9,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayscope import schemas
 from stayscope.functions import normalize_text, token_count
 from stayscope.operators import mart, metrics, origin, photos, quality, reviews
 from stayscope.operators.ingest import trial_batch
 from stayscope.operators.vi_sentiment import vi_lexicon_hits as _vi_lexicon_hits
 from stayscope.operators.vi_sentiment import vi_sentiment, vi_tenths
 from stayscope.functions.language import language_code
+from stayscope.plans import jobs
+from stayscope.session import fresh_folder
+from stayscope.sources.sinks import TableStore
 from stayscope.plans.common import (RUN_TS, hotel_search_rows, hotels, scored_reviews,
                                     scored_sheet, table)
 
@@ -224,3 +228,105 @@ def hotel_gallery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def photo_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return photos.photo_credits(table(spark, data_dir, "photo_rows"))
+
+
+# -- jobs that write tables ---------------------------------------------------------
+
+
+def _store(spark: SparkSession, purpose: str) -> TableStore:
+    return TableStore(spark, fresh_folder(spark, purpose))
+
+
+def hotel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the hotel workbook rows into a fresh hotel table and return it."""
+    store = _store(spark, "hotel-ingest")
+    jobs.load_hotels(store, table(spark, data_dir, "hotel_sheet"), RUN_TS)
+    return store.read(jobs.HOTELS)
+
+
+def review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the review workbook rows into a fresh review table and return it."""
+    store = _store(spark, "review-ingest")
+    jobs.load_reviews(store, table(spark, data_dir, "review_sheet"), RUN_TS)
+    return store.read(jobs.REVIEWS)
+
+
+def ingest_with_rating_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest both workbooks and merge the rating summary into the hotel table."""
+    store = _store(spark, "ingest")
+    jobs.ingest_job(store, table(spark, data_dir, "hotel_sheet"),
+                    table(spark, data_dir, "review_sheet"), RUN_TS)
+    return store.read(jobs.HOTELS)
+
+
+def review_sentiment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge stored scores into the review table (update only) and return the reviews."""
+    store = _store(spark, "score-merge")
+    jobs.load_reviews(store, table(spark, data_dir, "review_sheet"), RUN_TS)
+    jobs.merge_scores(store, table(spark, data_dir, "review_scores"))
+    return store.read(jobs.REVIEWS).select("review_id", "hotel_id", "rating", "language", "text",
+                                           "sentiment_score")
+
+
+def score_merge_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge stored scores, recompute metrics over all reviews, upsert into the stored metrics."""
+    store = _store(spark, "metrics-refresh")
+    jobs.load_reviews(store, table(spark, data_dir, "review_sheet"), RUN_TS)
+    store.overwrite(jobs.METRICS, table(spark, data_dir, "metrics_prior"))
+    jobs.ensure_metrics_schema(store)
+    jobs.merge_scores(store, table(spark, data_dir, "review_scores"))
+    jobs.refresh_metrics(store)
+    return store.read(jobs.METRICS)
+
+
+def evolve_metrics_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the two sentiment columns to the stored metrics table."""
+    store = _store(spark, "metrics-schema")
+    store.overwrite(jobs.METRICS, table(spark, data_dir, "metrics_prior"))
+    return jobs.ensure_metrics_schema(store)
+
+
+def rated_review_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the metrics table with the metrics over rated reviews."""
+    store = _store(spark, "rated-metrics")
+    store.overwrite(jobs.METRICS, rated_review_metrics_frame(spark, data_dir))
+    return store.read(jobs.METRICS)
+
+
+def hotel_country_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the country stats table with review counts per hotel and origin."""
+    store = _store(spark, "country-stats")
+    store.overwrite(jobs.COUNTRY_STATS, hotel_country_stats_frame(spark, data_dir))
+    return store.read(jobs.COUNTRY_STATS)
+
+
+def hotel_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard view and return it."""
+    dash = hotel_dashboard_frame(spark, data_dir)
+    dash.createOrReplaceTempView(jobs.DASHBOARD_VIEW)
+    return spark.table(jobs.DASHBOARD_VIEW)
+
+
+def hotel_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write flagged hotel rows to the quarantine table and return them."""
+    store = _store(spark, "hotel-quarantine")
+    jobs.quarantine_hotels(store, table(spark, data_dir, "hotel_sheet"))
+    return store.read(jobs.HOTEL_QUARANTINE)
+
+
+def review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine flagged review rows, load the clean ones, return the quarantine table."""
+    store = _store(spark, "review-quarantine")
+    jobs.quarantine_reviews(store, table(spark, data_dir, "review_sheet"),
+                            table(spark, data_dir, "hotel_sheet"), RUN_TS)
+    return store.read(jobs.REVIEW_QUARANTINE)
+
+
+def photo_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the photo rows found by the fallback search to a fresh photo table."""
+    store = _store(spark, "photos")
+    appended, _missed = jobs.photo_job(store, hotel_search_rows(spark, data_dir),
+                                       table(spark, data_dir, "search_responses"), RUN_TS)
+    if appended == 0:
+        return spark.createDataFrame([], schemas.PHOTOS)
+    return store.read(jobs.PHOTOS)
