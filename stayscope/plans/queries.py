@@ -330,3 +330,23 @@ def photo_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     if appended == 0:
         return spark.createDataFrame([], schemas.PHOTOS)
     return store.read(jobs.PHOTOS)
+
+
+# -- language identification ---------------------------------------------------------
+def language_id_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on samples with sample_id % 5 <> 0 and predict the held-out fifth."""
+    from stayscope.operators import langid
+    samples = table(spark, data_dir, "lang_samples")
+    model = langid.train(samples.where(F.col("sample_id") % 5 != 0))
+    held_out = samples.where(F.col("sample_id") % 5 == 0)
+    return langid.predict(model, held_out, "text", ["sample_id", "lang"])
+
+
+def review_language_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detected language of every review with non-blank text."""
+    from stayscope.functions import is_blank
+    from stayscope.operators import langid
+    model = langid.train(table(spark, data_dir, "lang_samples"))
+    r = (table(spark, data_dir, "review_sheet").where(~is_blank("text"))
+         .select(F.col("id").alias("review_id"), F.col("language").alias("declared"), "text"))
+    return langid.predict(model, r, "text", ["review_id", "declared"], out_col="detected")
