@@ -350,3 +350,55 @@ def review_language_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     r = (table(spark, data_dir, "review_sheet").where(~is_blank("text"))
          .select(F.col("id").alias("review_id"), F.col("language").alias("declared"), "text"))
     return langid.predict(model, r, "text", ["review_id", "declared"], out_col="detected")
+
+
+# -- English sentiment and routing ------------------------------------------------------
+def en_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """VADER-style compound score of every review text."""
+    from stayscope.operators import en_sentiment as en
+    r = table(spark, data_dir, "review_sheet").select(F.col("id").alias("review_id"), "language",
+                                                       "text")
+    return en.en_sentiment(r, "text", table(spark, data_dir, "en_lexicon"))
+
+
+def route_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review scored by the Vietnamese or English scorer, chosen by language."""
+    from stayscope.operators.routing import route_sentiment as route
+    r = table(spark, data_dir, "review_sheet").select(
+        F.col("id").alias("review_id"), F.col("locationId").alias("hotel_id"), "language", "text")
+    out = route(r, table(spark, data_dir, "en_lexicon"), table(spark, data_dir, "lang_samples"))
+    return out.select("review_id", "hotel_id", "language", "route", "detected", "sentiment_score")
+
+
+def _route_scorer(reviews: DataFrame, lexicon: DataFrame, samples: DataFrame) -> DataFrame:
+    from stayscope.operators.routing import route_sentiment as route
+    out = route(reviews.select("review_id", "language", "text"), lexicon, samples)
+    return out.select("review_id", "sentiment_score")
+
+
+def sentiment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every review with text, merge scores into reviews, refresh and upsert metrics."""
+    store = _store(spark, "sentiment-refresh")
+    jobs.load_reviews(store, table(spark, data_dir, "review_sheet"), RUN_TS)
+    store.overwrite(jobs.METRICS, table(spark, data_dir, "metrics_prior"))
+    jobs.sentiment_job(store, _route_scorer, table(spark, data_dir, "en_lexicon"),
+                       table(spark, data_dir, "lang_samples"))
+    return store.read(jobs.METRICS)
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documented order: ingest, sentiment, photos, origin counts, dashboard view.
+
+    Starts from the stored metrics and photo rows of earlier runs, appends this
+    run's photo rows and returns the published dashboard view.
+    """
+    store = _store(spark, "full-refresh")
+    hotel_sheet = table(spark, data_dir, "hotel_sheet")
+    jobs.ingest_job(store, hotel_sheet, table(spark, data_dir, "review_sheet"), RUN_TS)
+    jobs.sentiment_job(store, _route_scorer, table(spark, data_dir, "en_lexicon"),
+                       table(spark, data_dir, "lang_samples"))
+    store.overwrite(jobs.PHOTOS, table(spark, data_dir, "photo_rows"))
+    jobs.photo_job(store, store.read(jobs.HOTELS).select("hotel_id", "name", "parent_geo"),
+                   table(spark, data_dir, "search_responses"), RUN_TS)
+    jobs.country_stats_job(store, store.read(jobs.REVIEWS))
+    return jobs.publish_dashboard(store)

@@ -74,3 +74,32 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Operators that run Python inside tasks (pandas UDFs, mapInPandas) call
+    this; it zips the package into the shared scratch folder and registers it
+    with ``addPyFile``, the same as ``--py-files`` at submit time.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = fresh_folder(spark, "pyfiles")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    target = os.path.join(local, "stayscope.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
