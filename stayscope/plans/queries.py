@@ -402,3 +402,30 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                    table(spark, data_dir, "search_responses"), RUN_TS)
     jobs.country_stats_job(store, store.read(jobs.REVIEWS))
     return jobs.publish_dashboard(store)
+
+
+# -- graphs ---------------------------------------------------------------------------
+def duplicate_review_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from stayscope.operators.clusters import duplicate_review_clusters as clusters
+    return clusters(table(spark, data_dir, "review_sheet"))
+
+
+def reviewer_hotel_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from stayscope.operators.clusters import reviewer_hotel_components as components
+    return components(table(spark, data_dir, "review_sheet"))
+
+
+# -- estimates ----------------------------------------------------------------------------
+def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from stayscope.operators import approx
+    return approx.approx_distinct_reviewers(table(spark, data_dir, "review_sheet"))
+
+
+def approx_top_hotels(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    from stayscope.operators import approx
+    return approx.approx_top_hotels(table(spark, data_dir, "review_sheet"), k)
+
+
+def approx_hotel_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from stayscope.operators import approx
+    return approx.approx_score_quantiles(scored_sheet(spark, data_dir))
