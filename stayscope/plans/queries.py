@@ -429,3 +429,11 @@ def approx_top_hotels(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
 def approx_hotel_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     from stayscope.operators import approx
     return approx.approx_score_quantiles(scored_sheet(spark, data_dir))
+
+
+# -- the review change feed (batch) ---------------------------------------------------------
+def review_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the whole change feed to the review rows by merge on review id."""
+    from stayscope.operators import feed
+    target = feed.review_table_from_sheet(table(spark, data_dir, "review_sheet"))
+    return feed.apply_feed(target, feed.feed_winners(table(spark, data_dir, "review_feed")))

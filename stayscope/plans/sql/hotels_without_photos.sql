@@ -1,8 +1,7 @@
 -- Hotel rows none of whose four candidate queries has a latest response with results.
 WITH latest AS (
-  SELECT query, arg_max(status, (fetched_at, response_id)) AS status,
-         arg_max(body, (fetched_at, response_id)) AS body
-  FROM search_responses GROUP BY query),
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY query ORDER BY fetched_at DESC, response_id DESC) AS rn
+                 FROM search_responses) WHERE rn = 1),
 v AS (SELECT query, CASE WHEN status = 200 AND json_valid(body) THEN body::JSON END AS j FROM latest),
 hits AS (SELECT query, j -> 'results' AS res FROM v
          WHERE json_type(j) = 'OBJECT' AND json_type(j -> 'results') = 'ARRAY'

@@ -4,10 +4,10 @@ WITH fresh AS (
   FROM review_sheet WHERE locationId IS NOT NULL GROUP BY locationId),
 prior AS (SELECT * FROM metrics_prior WHERE hotel_id IS NOT NULL),
 ids AS (SELECT hotel_id FROM fresh UNION SELECT hotel_id FROM prior),
-rep AS (SELECT hotel_id, arg_max(review_count, (review_count, coalesce(average_rating, -1e308))) AS pc,
-               arg_max(average_rating, (review_count, coalesce(average_rating, -1e308))) AS pr,
-               count(*) AS n
-        FROM prior GROUP BY hotel_id),
+rep AS (SELECT hotel_id, review_count AS pc, average_rating AS pr
+        FROM (SELECT *, row_number() OVER (PARTITION BY hotel_id ORDER BY review_count DESC,
+                                           average_rating DESC NULLS LAST) AS rn FROM prior)
+        WHERE rn = 1),
 diff AS (SELECT p.hotel_id, count(*) FILTER (WHERE p.review_count IS DISTINCT FROM f.fc
                                              OR p.average_rating IS DISTINCT FROM f.fr) AS differing
          FROM prior p LEFT JOIN fresh f ON f.hotel_id = p.hotel_id GROUP BY p.hotel_id)

@@ -1,8 +1,7 @@
 -- Queries whose latest response has a non-200 status or an unusable 200 body.
 WITH latest AS (
-  SELECT query, arg_max(status, (fetched_at, response_id)) AS status,
-         arg_max(body, (fetched_at, response_id)) AS body, max(fetched_at) AS fetched_at
-  FROM search_responses GROUP BY query)
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY query ORDER BY fetched_at DESC, response_id DESC) AS rn
+                 FROM search_responses) WHERE rn = 1)
 SELECT query, status, fetched_at,
        CASE WHEN status <> 200 THEN 'status' ELSE 'body' END AS reason
 FROM latest
