@@ -50,7 +50,15 @@ def city_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- dashboard -----------------------------------------------------------------
 def hotel_dashboard_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mart.hotel_dashboard(hotels(spark, data_dir), review_metrics(spark, data_dir),
+    """The dashboard over a freshly stored metrics table.
+
+    The dashboard uses the per-hotel metrics twice (per hotel row and for the
+    city means). Writing them once as the metrics table, as the pipeline does,
+    means the review aggregation runs once and both uses scan one row per hotel.
+    """
+    store = TableStore(spark, fresh_folder(spark, "dashboard"))
+    store.overwrite(jobs.METRICS, review_metrics(spark, data_dir))
+    return mart.hotel_dashboard(hotels(spark, data_dir), store.read(jobs.METRICS),
                                 table(spark, data_dir, "photo_rows"))
 
 
