@@ -87,7 +87,12 @@ def trial_batch(reviews: DataFrame, n: int = 500) -> DataFrame:
     return scorable.join(F.broadcast(ids), "review_id", "left_semi")
 
 
-def enrichable_hotels(hotels: DataFrame) -> DataFrame:
-    """Hotel rows the photo search can use: id and name present."""
-    return (hotels.select("hotel_id", "name", "parent_geo")
-            .where(F.col("hotel_id").isNotNull() & F.col("name").isNotNull()))
+def enrichable_hotels(hotels: DataFrame, limit: int | None = None) -> DataFrame:
+    """Hotel rows the photo search can use: id and name present.
+
+    ``limit`` keeps the first rows by hotel id (a trial run); it is a bounded
+    top-n, never a sample.
+    """
+    out = (hotels.select("hotel_id", "name", "parent_geo")
+           .where(F.col("hotel_id").isNotNull() & F.col("name").isNotNull()))
+    return out.orderBy("hotel_id", "name").limit(limit) if limit else out

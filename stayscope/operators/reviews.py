@@ -14,9 +14,13 @@ from stayscope.functions import created_date, language_code, origin_label
 from stayscope.functions.labels import POSITIVE_THRESHOLD
 
 
-def review_trend(scored: DataFrame, threshold: float = POSITIVE_THRESHOLD) -> DataFrame:
-    """Per calendar month of creation: reviews, rated, mean rating, mean score, positive share."""
-    month = F.trunc(created_date("createdDate"), "month")
+def review_trend(scored: DataFrame, threshold: float = POSITIVE_THRESHOLD,
+                 grain: str = "month") -> DataFrame:
+    """Per period of creation (``month``, ``quarter``, ``year`` or ``week``): reviews, rated,
+    mean rating, mean score and positive share. The period column is named ``month``
+    for the monthly default and ``period`` otherwise."""
+    month = F.trunc(created_date("createdDate"), grain) if grain != "week" else \
+        F.date_trunc("week", created_date("createdDate")).cast("date")
     n = F.count(F.lit(1))
     return (scored.select(month.alias("month"), "rating", "score")
             .where(F.col("month").isNotNull())
@@ -25,7 +29,8 @@ def review_trend(scored: DataFrame, threshold: float = POSITIVE_THRESHOLD) -> Da
                 F.count("rating").alias("rated"),
                 F.avg("rating").alias("average_rating"),
                 F.avg("score").alias("average_sentiment"),
-                (F.count_if(F.col("score") > threshold) / n).alias("positive_ratio")))
+                (F.count_if(F.col("score") > threshold) / n).alias("positive_ratio"))
+            .withColumnRenamed("month", "month" if grain == "month" else "period"))
 
 
 def origin_trend(reviews: DataFrame) -> DataFrame:

@@ -32,6 +32,14 @@ REVIEW_QUARANTINE = "review_quarantine"
 DASHBOARD_VIEW = "hotel_dashboard_view"
 
 
+def create_tables(store: TableStore) -> None:
+    """Create the three base tables empty with their declared types, replacing existing ones."""
+    from stayscope import schemas
+    for name, schema in ((HOTELS, schemas.HOTELS), (REVIEWS, schemas.REVIEWS),
+                         (PHOTOS, schemas.PHOTOS)):
+        store.create_empty(name, schema)
+
+
 def load_hotels(store: TableStore, hotel_sheet: DataFrame, run_ts: dt.datetime) -> int:
     """Replace the hotel table with the conformed workbook rows; returns rows loaded."""
     rows = store.overwrite(HOTELS, conform_hotels(hotel_sheet, run_ts))
