@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.operators import feed
 from stayscope.plans.common import table
 from stayscope.session import fresh_folder
+from stayscope.sources.sinks import TableStore
 from stayscope.sources.tables import table_path
 from stayscope.streaming import feed_jobs as fj
 
@@ -27,10 +28,19 @@ def _winners(spark: SparkSession, data_dir: str, purpose: str) -> DataFrame:
 
 
 def review_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review table kept current from the streamed feed (merge on review id)."""
+    """The review table kept current from the streamed feed (merge on review id).
+
+    The stream keeps winners in state and logs them per micro-batch; at the
+    end of the run the base table is merged with the current winners and the
+    result written as the next version of the review table (compaction).
+    Merging against the base, not the previous version, keeps the rows of a
+    review that one batch deletes and a later batch brings back.
+    """
     winners = _winners(spark, data_dir, "feed-upsert")
     target = feed.review_table_from_sheet(table(spark, data_dir, "review_sheet"))
-    return feed.apply_feed(target, winners)
+    store = TableStore(spark, fresh_folder(spark, "feed-upsert-table"))
+    store.overwrite("hotel_reviews", feed.apply_feed(target, winners))
+    return store.read("hotel_reviews")
 
 
 def hotel_review_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +54,11 @@ def stream_origin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_vi_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vietnamese score of each live Vietnamese review's newest text."""
-    return feed.live_vi_scores(_winners(spark, data_dir, "feed-vi-scores"))
+    """Vietnamese score of each live Vietnamese review's newest text, written as a table."""
+    scores = feed.live_vi_scores(_winners(spark, data_dir, "feed-vi-scores"))
+    store = TableStore(spark, fresh_folder(spark, "feed-vi-scores-table"))
+    store.overwrite("review_vi_scores", scores)
+    return store.read("review_vi_scores")
 
 
 def feed_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ def test_vietnamese_scores(spark):
 
 @pytest.fixture()
 def golden(spark):
+    # Hotels, reviews and photos below are made up for the test.
     hotels = spark.createDataFrame(
         [("h1", "A", "10.7769004", "106"), ("h2", "A", "n/a", "106.5"), ("h3", "A", "10.5", "106.25"),
          ("h4", "B", "21", "105.85"), ("h5", None, "16", "108"), ("h6", None, "12", "109")],
@@ -80,6 +81,7 @@ def test_dashboard_golden(golden):
 
 
 def _response(query, status, n_results, fetched="2025-06-01 00:00:00", rid=1):
+    """A stored search response made up for the test."""
     results = ",".join(f'{{"id": "{query}-{i}", "likes": {i}, "urls": {{"regular": "u{i}"}}}}'
                        for i in range(n_results))
     return (rid, query, status, f'{{"total": {n_results}, "results": [{results}]}}',
