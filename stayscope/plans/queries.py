@@ -445,3 +445,9 @@ def review_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     from stayscope.operators import feed
     target = feed.review_table_from_sheet(table(spark, data_dir, "review_sheet"))
     return feed.apply_feed(target, feed.feed_winners(table(spark, data_dir, "review_feed")))
+
+
+def en_lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per declared language, the share of reviews with text containing an English lexicon word."""
+    from stayscope.operators.en_sentiment import lexicon_coverage
+    return lexicon_coverage(table(spark, data_dir, "review_sheet"), table(spark, data_dir, "en_lexicon"))

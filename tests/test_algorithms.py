@@ -123,3 +123,12 @@ def test_english_paths_agree(spark, sf_small):
     b = {(r.id, r.text): r.en_score for r in en._en_sentiment_join(
         reviews, "text", en.clean_lexicon(lexicon), en.VaderParams(), "en_score").collect()}
     assert a == b
+
+
+def test_coverage_paths_agree(spark, sf_small, monkeypatch):
+    reviews = spark.read.parquet(f"{sf_small}/review_sheet.parquet")
+    lexicon = spark.read.parquet(f"{sf_small}/en_lexicon.parquet")
+    inline = sorted(map(tuple, en.lexicon_coverage(reviews, lexicon).collect()), key=str)
+    monkeypatch.setattr(en, "MAX_BROADCAST_TERMS", 0)
+    joined = sorted(map(tuple, en.lexicon_coverage(reviews, lexicon).collect()), key=str)
+    assert inline == joined
