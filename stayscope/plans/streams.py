@@ -44,8 +44,11 @@ def review_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotel_review_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live review counts and mean rating per hotel from the streamed feed."""
-    return feed.hotel_review_counts(_winners(spark, data_dir, "feed-hotel-counts"))
+    """Live review counts and mean rating per hotel, the table updated per micro-batch."""
+    from stayscope.streaming import hotel_counts
+    paths = _paths(spark, "feed-hotel-counts")
+    hotel_counts.run_hotel_counts(spark, table_path(data_dir, "review_feed"), paths)
+    return hotel_counts.current_hotel_counts(spark, paths)
 
 
 def stream_origin_counts(spark: SparkSession, data_dir: str) -> DataFrame:

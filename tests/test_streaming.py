@@ -53,3 +53,14 @@ def test_events_counted_once_across_restarts(spark, sf_mid):
     streamed = feed.hourly_arrivals(fj.logged_events(spark, paths))
     batch = feed.hourly_arrivals(events)
     assert rows_of_spark(streamed, batch.columns) == rows_of_spark(batch, batch.columns)
+
+
+def test_hotel_table_advances_per_batch_and_survives_restarts(spark, sf_mid):
+    from stayscope.streaming import hotel_counts
+    landing, events = _split_feed(spark, sf_mid, 5)
+    paths = fj.FeedPaths(tempfile.mkdtemp(prefix="feed-hotels-"))
+    hotel_counts.run_hotel_counts(spark, landing, paths, files_per_batch=1, max_batches=2)
+    hotel_counts.run_hotel_counts(spark, landing, paths, files_per_batch=1)
+    streamed = hotel_counts.current_hotel_counts(spark, paths)
+    batch = feed.hotel_review_counts(feed.feed_winners(events))
+    assert rows_of_spark(streamed, batch.columns) == rows_of_spark(batch, batch.columns)
