@@ -52,8 +52,11 @@ def hotel_review_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_origin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live reviews per hotel and traveller origin from the streamed feed."""
-    return feed.live_origin_counts(_winners(spark, data_dir, "feed-origins"))
+    """Live reviews per hotel and traveller origin, the table updated per micro-batch."""
+    from stayscope.streaming import hotel_counts
+    paths = _paths(spark, "feed-origins")
+    hotel_counts.run_origin_counts(spark, table_path(data_dir, "review_feed"), paths)
+    return hotel_counts.current_origin_counts(spark, paths)
 
 
 def stream_vi_scores(spark: SparkSession, data_dir: str) -> DataFrame:

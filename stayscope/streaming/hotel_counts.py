@@ -105,3 +105,67 @@ def current_hotel_counts(spark: SparkSession, paths: FeedPaths) -> DataFrame:
     return (table.where(F.col("live") > 0)
             .select("hotel_id", F.col("live").alias("live_reviews"), "rated",
                     F.try_divide(F.col("rating_sum"), F.col("rated")).alias("average_rating")))
+
+
+ORIGIN_DELTAS = "hotel_id string, country_label string, d long"
+ORIGIN_STATE = "arrived_at timestamp, feed_id long, deleted boolean, hotel_id string, country_label string"
+ORIGIN_TABLE = "hotel_id string, country_label string, reviews long"
+
+
+def _advance_origin(key, batches, state):
+    old = state.get if state.exists else None
+    best = old
+    for pdf in batches:
+        for r in pdf.itertuples(index=False):
+            cand = (r.arrived_at, int(r.feed_id), bool(r.deleted),
+                    None if r.hotel_id is None or pd.isna(r.hotel_id) else r.hotel_id,
+                    None if r.country_label is None or pd.isna(r.country_label) else r.country_label)
+            if best is None or (pd.Timestamp(cand[0]), cand[1]) > (pd.Timestamp(best[0]), best[1]):
+                best = cand
+    out = []
+    if best is not None and (old is None or (pd.Timestamp(best[0]), best[1]) != (pd.Timestamp(old[0]), old[1])):
+        if old is not None and not old[2] and old[4] is not None:
+            out.append((old[3], old[4], -1))
+        if not best[2] and best[4] is not None:
+            out.append((best[3], best[4], 1))
+        state.update(best)
+    if out:
+        yield pd.DataFrame(out, columns=["hotel_id", "country_label", "d"])
+
+
+def _fold_origin(folder: str):
+    def fold(deltas: DataFrame, batch_id: int) -> None:
+        spark = deltas.sparkSession
+        earlier = [v for v in _versions(spark, folder) if v < batch_id]
+        prev = (spark.read.schema(ORIGIN_TABLE).parquet(f"{folder}/batch_id={earlier[-1]}") if earlier
+                else spark.createDataFrame([], ORIGIN_TABLE))
+        d = deltas.select("hotel_id", "country_label", F.col("d").alias("reviews"))
+        new = (prev.unionByName(d).groupBy("hotel_id", "country_label")
+               .agg(F.sum("reviews").alias("reviews")))
+        new.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    return fold
+
+
+def run_origin_counts(spark: SparkSession, source: str, paths: FeedPaths,
+                      files_per_batch: int | None = None, max_batches: int | None = None) -> None:
+    """Advance the per-(hotel, origin) table of live reviews through the feed."""
+    from stayscope.functions import language_code, origin_label
+    from stayscope.streaming.feed_jobs import _run
+    ship_package(spark)
+    events = read_feed(spark, source, files_per_batch).select(
+        "review_id", "arrived_at", "feed_id", "deleted", "hotel_id",
+        origin_label(language_code("language")).alias("country_label"))
+    deltas = events.groupBy("review_id").applyInPandasWithState(
+        _advance_origin, ORIGIN_DELTAS, ORIGIN_STATE, "append", GroupStateTimeout.NoTimeout)
+    builder = (deltas.writeStream.outputMode("append")
+               .option("checkpointLocation", f"{paths.checkpoint}/origin_counts")
+               .foreachBatch(_fold_origin(f"{paths.root}/origin_counts")))
+    _run(builder, max_batches is None, max_batches)
+
+
+def current_origin_counts(spark: SparkSession, paths: FeedPaths) -> DataFrame:
+    folder = f"{paths.root}/origin_counts"
+    versions = _versions(spark, folder)
+    table = (spark.read.schema(ORIGIN_TABLE).parquet(f"{folder}/batch_id={versions[-1]}") if versions
+             else spark.createDataFrame([], ORIGIN_TABLE))
+    return table.where(F.col("reviews") > 0)

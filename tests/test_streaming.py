@@ -64,3 +64,14 @@ def test_hotel_table_advances_per_batch_and_survives_restarts(spark, sf_mid):
     streamed = hotel_counts.current_hotel_counts(spark, paths)
     batch = feed.hotel_review_counts(feed.feed_winners(events))
     assert rows_of_spark(streamed, batch.columns) == rows_of_spark(batch, batch.columns)
+
+
+def test_origin_table_survives_restarts(spark, sf_mid):
+    from stayscope.streaming import hotel_counts
+    landing, events = _split_feed(spark, sf_mid, 4)
+    paths = fj.FeedPaths(tempfile.mkdtemp(prefix="feed-origins-"))
+    hotel_counts.run_origin_counts(spark, landing, paths, files_per_batch=1, max_batches=1)
+    hotel_counts.run_origin_counts(spark, landing, paths, files_per_batch=2)
+    streamed = hotel_counts.current_origin_counts(spark, paths)
+    batch = feed.live_origin_counts(feed.feed_winners(events))
+    assert rows_of_spark(streamed, batch.columns) == rows_of_spark(batch, batch.columns)
