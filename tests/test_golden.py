@@ -142,3 +142,19 @@ def test_upsert_null_key_updates_in_place(spark):
     ups = sorted((tuple(r) for r in merge.upsert(target, source, "k", ["v"]).collect()),
                  key=lambda t: (t[0] or "", t[1]))
     assert ups == [(None, 5), (None, 5), ("a", 2)]
+
+
+def test_trend_grain_and_trial_limit(spark, sf_small):
+    from stayscope.operators import reviews as rv
+    from stayscope.operators.ingest import enrichable_hotels
+    from stayscope.plans.common import scored_sheet
+    scored = scored_sheet(spark, sf_small)
+    monthly = rv.review_trend(scored)
+    yearly = rv.review_trend(scored, grain="year")
+    assert "period" in yearly.columns and "month" in monthly.columns
+    assert yearly.agg(F.sum("reviews")).collect()[0][0] == monthly.agg(F.sum("reviews")).collect()[0][0]
+    hotels = spark.read.parquet(f"{sf_small}/hotel_sheet.parquet").select(
+        F.col("locationId").alias("hotel_id"), "name", F.col("parentGeo").alias("parent_geo"))
+    first = enrichable_hotels(hotels, limit=1).collect()
+    smallest = enrichable_hotels(hotels).orderBy("hotel_id", "name").first()
+    assert len(first) == 1 and first[0].hotel_id == smallest.hotel_id
