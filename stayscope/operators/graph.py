@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from stayscope.session import checkpoint_root
 
-MAX_ROUNDS = 64
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
@@ -54,18 +52,14 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node on an edge; component = smallest node id.
 
-    ``edges`` has string columns ``a`` and ``b``; self loops and repeats are allowed.
+    ``edges`` has columns ``a`` and ``b`` of one orderable type; self loops and repeats are allowed.
     """
     checkpoint_root(edges.sparkSession)
     current = edges.where(F.col("a") != F.col("b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     current = current.checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    while not _is_star_forest(current):
         current = _small_star(_large_star(current)).checkpoint(eager=True)
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     # In the star forest every edge is (node, root) with root the component minimum.
     children = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = (current.select(F.col("b").alias("node")).distinct()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -76,30 +78,26 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-_SHIPPED: set[int] = set()
+#: The folder with the zip for each Spark application; executors fetch it as they start.
+_SHIPPED: dict[str, tempfile.TemporaryDirectory] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per SparkContext).
+    """Make this package importable in Python workers (once per Spark application).
 
-    Operators that run Python inside tasks (pandas UDFs, mapInPandas) call
-    this; it zips the package into the shared scratch folder and registers it
-    with ``addPyFile``, the same as ``--py-files`` at submit time.
+    Operators that run Python inside tasks (pandas UDFs, mapInArrow) call this. The zip is
+    built in a temporary folder of the driver and handed to ``addPyFile``, which sends it to
+    every executor, so no shared folder and no particular file system is involved.
     """
-    import zipfile
-
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = fresh_folder(spark, "pyfiles")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    target = os.path.join(local, "stayscope.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    package = Path(__file__).resolve().parent
+    folder = tempfile.TemporaryDirectory(prefix="stayscope-")
+    target = os.path.join(folder.name, "stayscope.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for path in sorted(package.rglob("*")):
+            if path.suffix in (".py", ".sql"):
+                archive.write(path, path.relative_to(package.parent))
     sc.addPyFile(target)
-    _SHIPPED.add(id(sc))
+    _SHIPPED[sc.applicationId] = folder
