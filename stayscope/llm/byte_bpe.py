@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.llm.encoding import ID_TYPE, encoder
+from stayscope.llm.encoding import ID_TYPE, byte_characters, encoder
 from stayscope.session import ship_package
 
 #: What is split off a text before its bytes are merged.
@@ -28,13 +28,6 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 ROWS_AT_ONCE = 256
 
 
-def byte_characters() -> list[str]:
-    """The character for each byte: itself if printable, else the next one from U+0100 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return [chr(b if b in printable else next(spare)) for b in range(256)]
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     """Ranks from a file with a base64 token and its rank on each line."""
     with open(path, "rb") as file:

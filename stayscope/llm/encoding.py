@@ -1,50 +1,102 @@
 """Fast, exact text encoding with the ``tokenizers`` library inside Spark tasks.
 
-Both pre-tokenizers used here never join a non-space character with a space after it, so a
-text may be cut before each such space and the parts encoded one by one. Parts repeat a lot
-(they are mostly single words), so each Python worker remembers the ids of those it has seen.
+A tokenizer definition says how a text is normalised, split into pre-tokens and turned into
+bytes; its BPE model then merges each pre-token by itself. Pre-tokens never reach from a
+non-space character over a following space, so texts may be cut there. The parts, mostly
+single words, repeat a lot: each Python worker remembers the ids of those it has seen and
+calls the model for new pre-tokens only.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from functools import lru_cache
+from operator import itemgetter
+from struct import pack
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
-#: Parts a worker remembers (about 200 bytes each) before it starts afresh.
-REMEMBERED = 700_000
-#: Longer parts hardly repeat and are encoded without being remembered.
-LONGEST_REMEMBERED = 64
+#: Parts and pre-tokens a worker remembers (about 200 bytes each) before it starts afresh.
+REMEMBERED = 650_000
 ID_TYPE = np.dtype("<u4")
 
+#: Below this character, letters are normalised one by one and a run of them is one pre-token.
+_NOT_SIMPLE = "\u0130"
+_SPACE_BEFORE_SPACE = re.compile(r"\s ")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 
 
+def byte_characters() -> list[str]:
+    """The character for each byte: itself if printable, else the next one from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    spare = iter(range(0x100, 0x200))
+    return [chr(b if b in printable else next(spare)) for b in range(256)]
+
+
+class _Memory(dict):
+    """A mapping that works out missing entries and forgets all of them when it is full."""
+
+    def __init__(self, work_out):
+        super().__init__()
+        self._work_out = work_out
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        value = self[key] = self._work_out(key)
+        return value
+
+
 class TextEncoder:
-    """Encodes texts to packed little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to packed little-endian unsigned 32-bit ids, without special tokens.
+
+    The definition's pre-tokenizer must be a split by a regular expression followed by the
+    byte-to-character mapping; a split that drops what it does not match drops spaces.
+    """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        split, level = json.loads(definition)["pre_tokenizer"]["pretokenizers"]
+        if (split["type"], level["type"], level["use_regex"]) != ("Split", "ByteLevel", False):
+            raise ValueError("the pre-tokenizer must be a split and a byte mapping")
+        tokenizer = Tokenizer.from_str(definition)
+        self._model, self._normalizer = tokenizer.model, tokenizer.normalizer
+        self._drops_space = split["behavior"] == "Removed"
+        white = split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
+        self._pre_tokens = regex.compile(white).findall
+        self._characters = dict(enumerate(byte_characters()))
+        self._lowers = bool(self._normalizer) and all(
+            self._normalizer.normalize_str(c) == c.lower() for c in map(chr, range(ord(_NOT_SIMPLE)))
+            if c.isalpha()) and self._pre_tokens("aZ\xe0") == ["aZ\xe0"]
+        self._tokens = _Memory(self._merge)
+        self._parts = _Memory(self._encode_part)
+        self._spaced = _Memory(lambda part: self._encode_part(" " + part))
+
+    def _merge(self, pre_token: str) -> bytes:
+        if not (pre_token.isascii() and pre_token.isalpha()):  # letters stand for themselves
+            pre_token = pre_token.encode().decode("latin-1").translate(self._characters)
+        ids = [t.id for t in self._model.tokenize(pre_token)]
+        return pack(f"<{len(ids)}I", *ids)
 
-    def _ids(self, parts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=ID_TYPE).tobytes() for e in encoded]
+    def _encode_part(self, part: str) -> bytes:
+        if self._lowers and part.isalpha() and max(part) < _NOT_SIMPLE:
+            return self._tokens[part.lower()]
+        if self._normalizer:
+            part = self._normalizer.normalize_str(part)
+        return b"".join([self._tokens[t] for t in self._pre_tokens(part)])
 
     def encode(self, text: str | None) -> bytes:
-        parts = _BEFORE_SPACE.split(text or "")
-        known = self._known
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = list({p for p in parts if p not in known})
-        ids = dict(zip(new, self._ids(new), strict=True)) if new else {}
-        known.update((p, b) for p, b in ids.items() if len(p) <= LONGEST_REMEMBERED)
-        return b"".join([ids[p] if p in ids else known[p] for p in parts])
+        if not text:
+            return b""
+        if not self._drops_space and _SPACE_BEFORE_SPACE.search(text):
+            return b"".join([self._parts[p] for p in _BEFORE_SPACE.split(text)])
+        first, *rest = text.split(" ")
+        known = self._parts if self._drops_space else self._spaced
+        if len(rest) < 2:
+            return self._parts[first] + b"".join([known[p] for p in rest])
+        return self._parts[first] + b"".join(itemgetter(*rest)(known))
 
 
 @lru_cache(maxsize=2)
