@@ -12,7 +12,7 @@ from stayscope.llm.common import stored
 from stayscope.llm.encoding import read_definition
 from stayscope.llm.line_dedup import drop_common_lines
 from stayscope.llm.packing import pack_pieces, token_pieces
-from stayscope.llm.quality_model import keep_predicted_good
+from stayscope.llm.quality_model import fit_quality_model, keep_predicted_good
 from stayscope.llm.quality_rules import keep_good
 from stayscope.llm.queries import tokenizer_file
 from stayscope.llm.simhash import drop_near_duplicates
@@ -25,8 +25,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a classifier fitted on the labelled ones takes for good."""
-    return keep_predicted_good(docs, load_table(spark, sf_dir, "labels"))
+    """Documents that a classifier takes for good.
+
+    It is fitted on labelled raw documents: those that the rules keep hold hardly any bad ones.
+    """
+    model = fit_quality_model(load_table(spark, sf_dir, "documents"), load_table(spark, sf_dir, "labels"))
+    return keep_predicted_good(docs, model)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -103,32 +103,38 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7,
-                  fit_rows: int = FIT_ROWS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, held_out, score, predicted) for every row of ``docs``.
-
-    Only the text gives inputs. The model is fitted on at most about ``fit_rows`` rows that
-    ``labels`` (doc_id, quality) marks and that are not held out; a null quality or id marks
-    nothing, and of several marks for one id the lowest counts. Null and empty texts are
-    scored too. Repeated rows come back repeated; other columns are ignored.
+def fit_quality_model(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS,
+                      id_col: str = "doc_id", text_col: str = "text") -> RuleModel:
+    """Fit on at most about ``fit_rows`` of the documents that ``labels`` (doc_id, quality) marks.
+
+    Held-out ids are never used. A null quality or id marks nothing, and of several marks for
+    one id the lowest counts.
     """
-    stats = word_statistics(with_parts(docs, id_col, text_col))
-    ratios = stored(stats.select("doc_id", *ratio_columns()), "quality-ratios")
     marks = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.min("quality").cast("double").alias("label")).where(~held_out(F.col("doc_id")))
     share = min(1.0, fit_rows / max(1, marks.count()))
     sample = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    model = fit_rules(ratios.join(sample, "doc_id"))
-    return ratios.select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), compiled(model).alias("score")).withColumn(
-        "predicted", (F.col("score") >= threshold).cast("int"))
+    chosen = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(
+        F.broadcast(sample), "doc_id")  # about fit_rows rows
+    labelled = chosen.select(F.struct("doc_id", "label").alias("mark"), "text")
+    stats = word_statistics(with_parts(labelled, "mark", "text"))
+    return fit_rules(stats.select(F.col("doc_id.label").alias("label"), *ratio_columns()))
 
 
-def keep_predicted_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, that the classifier takes for good.
+def score_quality(docs: DataFrame, model: RuleModel, threshold: float = 0.7,
+                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, score, predicted) for every row of ``docs``, from its text alone.
 
-    Rows with a null id are kept: their scores cannot be traced back to them.
+    Null and empty texts are scored too. Repeated rows come back repeated; other columns are
+    ignored.
     """
-    bad = score_quality(docs, labels, threshold).where("predicted = 0 and doc_id is not null").select(
-        F.col("doc_id").alias("_bad_id"))
-    return docs.join(bad, docs["doc_id"] == bad["_bad_id"], "left_anti")
+    stats = word_statistics(with_parts(docs, id_col, text_col))
+    return stats.select("doc_id", *ratio_columns()).select(
+        "doc_id", compiled(model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def keep_predicted_good(docs: DataFrame, model: RuleModel, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, that the classifier takes for good."""
+    whole = docs.select(F.struct("*").alias("doc"), F.col("text").alias("text"))
+    return score_quality(whole, model, threshold, id_col="doc").where("predicted = 1").select("doc_id.*")

@@ -15,7 +15,7 @@ from stayscope.llm import byte_bpe, html_text, packing, token_files
 from stayscope.llm.encoding import read_definition
 from stayscope.llm.line_dedup import drop_common_lines
 from stayscope.llm.neighbours import nearest_neighbours
-from stayscope.llm.quality_model import score_quality
+from stayscope.llm.quality_model import fit_quality_model, held_out, score_quality
 from stayscope.llm.quality_rules import judge_quality
 from stayscope.llm.simhash import simhash_groups
 from stayscope.session import fresh_folder
@@ -79,7 +79,9 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document by the rule ensemble."""
-    return score_quality(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels"))
+    docs = load_table(spark, data_dir, "documents")
+    scores = score_quality(docs, fit_quality_model(docs, load_table(spark, data_dir, "labels")))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

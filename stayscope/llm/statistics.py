@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stayscope.llm.common import SPACE, SPACE_CHARS
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "#*$%|<>&"
 
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = tuple("""
@@ -37,7 +37,7 @@ def _windows_found_again(words: str = "words") -> Column:
     last = F.size(words) - 3
     hashed = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
         F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i")))
-    return F.when(last >= 1, F.array_sort(hashed))
+    return F.when(last >= 1, F.sort_array(hashed))
 
 
 def word_statistics(parts: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def word_statistics(parts: DataFrame) -> DataFrame:
                                         F.transform("starts", lambda i: i + 2)))
 
     def count_chars(chars: str) -> Column:
-        return F.length("text") - F.length(F.translate("text", chars, ""))
+        return F.regexp_count("text", F.lit(f"[{chars}]"))
 
     counts = {
         "n_words": F.size("words"),
@@ -68,7 +68,10 @@ def word_statistics(parts: DataFrame) -> DataFrame:
         "n_stop_words": F.size(F.filter("words", lambda w: w.isin(*STOP_WORDS))),
         "n_distinct_words": F.size(F.array_distinct("words")),
         "n_marks": count_chars("!?"),
-        "n_upper": count_chars("ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+        "n_upper": count_chars("A-Z"),
         "n_chars": F.length("text"),
     }
-    return starts.select("doc_id", *[c.cast("long").alias(name) for name, c in counts.items()])
+    row = F.struct(*[c.cast("long").alias(name) for name, c in counts.items()])
+    # A generator, here of one row, is a border that filters do not cross: without it, Spark would
+    # copy these expressions into every condition on their results and evaluate them again there.
+    return starts.select("doc_id", F.inline(F.array(row)))
