@@ -67,16 +67,22 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     with zf.open("xl/sharedStrings.xml") as fh:
         for _event, el in ET.iterparse(fh):
             if el.tag == f"{_MAIN}si":
-                out.append(unescape("".join(t.text or "" for t in el.iter(f"{_MAIN}t"))))
+                out.append(_rich_text(el))
                 el.clear()
     return out
 
 
+def _rich_text(el) -> str:
+    """Text of a string item: its own and that of its runs, without phonetic guides."""
+    parts = [*el.findall(f"{_MAIN}t"), *el.findall(f"{_MAIN}r/{_MAIN}t")]
+    return unescape("".join(t.text or "" for t in parts))
+
+
 def _cell_value(c, shared: list[str]):
     kind = c.get("t")
     if kind == "inlineStr":
         is_ = c.find(f"{_MAIN}is")
-        return None if is_ is None else unescape("".join(t.text or "" for t in is_.iter(f"{_MAIN}t")))
+        return None if is_ is None else _rich_text(is_)
     v = c.find(f"{_MAIN}v")
     if v is None or v.text is None:
         return None
