@@ -36,14 +36,31 @@ def merge_winners(changes: DataFrame) -> DataFrame:
     return feed_winners(changes)
 
 
+def with_feed_columns(reviews: DataFrame) -> DataFrame:
+    """Review rows that no event has touched yet, as ``merge_feed`` takes them."""
+    return reviews.withColumns({"applied_feed_id": F.lit(None).cast("long"), "deleted": F.lit(False)})
+
+
+def live_reviews(merged: DataFrame) -> DataFrame:
+    """The rows of a merged review table that are not deleted."""
+    return merged.where(~F.col("deleted")).drop("deleted")
+
+
 def apply_feed(target: DataFrame, winners: DataFrame) -> DataFrame:
-    """Merge the winners into review rows (review_id, hotel_id, user_id, rating, language,
-    text, created_date_raw).
+    """The live review rows after all ``winners``, see ``merge_feed``."""
+    return live_reviews(merge_feed(with_feed_columns(target), winners))
+
 
-    Untouched rows keep their values; ids whose winner is deleted disappear;
-    matched rows take the winner's hotel, rating, language and text even when
-    NULL; ids new to the table are inserted once. ``applied_feed_id`` is the
-    winner's feed id, NULL on untouched rows.
+def merge_feed(target: DataFrame, winners: DataFrame) -> DataFrame:
+    """Merge the winners into review rows (review_id, hotel_id, user_id, rating, language,
+    text, created_date_raw, applied_feed_id, deleted).
+
+    Untouched rows keep their values; matched rows take the winner's hotel,
+    rating, language and text even when NULL; ids new to the table are
+    inserted once. Rows whose winner is deleted stay, marked ``deleted``, so
+    that a later event can bring them back with their other columns.
+    ``applied_feed_id`` is the winner's feed id. Merging the same winners
+    again changes nothing.
     """
     w = winners.select(F.col("review_id").alias("__w_id"), F.col("feed_id").alias("__feed_id"),
                        F.col("deleted").alias("__deleted"), F.col("hotel_id").alias("__hotel_id"),
@@ -52,7 +69,7 @@ def apply_feed(target: DataFrame, winners: DataFrame) -> DataFrame:
     t = target.withColumn("__in_target", F.lit(True))
     j = t.join(w, t["review_id"] == w["__w_id"], "full")
     matched = F.col("__in_feed").isNotNull()
-    out = j.where(~F.coalesce(F.col("__deleted"), F.lit(False))).select(
+    return j.select(
         F.coalesce(F.col("review_id"), F.col("__w_id")).alias("review_id"),
         F.when(matched, F.col("__hotel_id")).otherwise(F.col("hotel_id")).alias("hotel_id"),
         F.col("user_id"),
@@ -60,8 +77,8 @@ def apply_feed(target: DataFrame, winners: DataFrame) -> DataFrame:
         F.when(matched, F.col("__language")).otherwise(F.col("language")).alias("language"),
         F.when(matched, F.col("__text")).otherwise(F.col("text")).alias("text"),
         F.col("created_date_raw"),
-        F.col("__feed_id").alias("applied_feed_id"))
-    return out
+        F.when(matched, F.col("__feed_id")).otherwise(F.col("applied_feed_id")).alias("applied_feed_id"),
+        F.when(matched, F.col("__deleted")).otherwise(F.col("deleted")).alias("deleted"))
 
 
 def live_winners(winners: DataFrame) -> DataFrame:
@@ -90,6 +107,14 @@ def live_vi_scores(winners: DataFrame) -> DataFrame:
                     vi_sentiment(F.coalesce(F.col("text"), F.lit(""))).alias("vi_score")))
 
 
+VI_SCORES = "review_id string, applied_feed_id long, vi_score double"
+
+
+def merge_vi_scores(scores: DataFrame, winners: DataFrame) -> DataFrame:
+    """Stored Vietnamese scores with those of the reviews in ``winners`` replaced or removed."""
+    return scores.join(winners, "review_id", "left_anti").unionByName(live_vi_scores(winners))
+
+
 def hourly_arrivals(events: DataFrame) -> DataFrame:
     """Per UTC hour of arrival: distinct events, upserts, deletes and distinct reviews."""
     distinct_events = events.dropDuplicates(["feed_id"])

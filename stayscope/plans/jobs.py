@@ -29,6 +29,9 @@ METRICS = "hotel_metrics"
 COUNTRY_STATS = "hotel_country_stats"
 HOTEL_QUARANTINE = "hotel_quarantine"
 REVIEW_QUARANTINE = "review_quarantine"
+FLAGGED_REVIEWS = "flagged_reviews"
+PHOTO_SEARCH = "photo_search"
+PHOTO_MISSES = "photo_misses"
 DASHBOARD_VIEW = "hotel_dashboard_view"
 
 
@@ -108,31 +111,34 @@ def sentiment_job(store: TableStore, score_reviews, lexicon: DataFrame | None =
                   samples: DataFrame | None = None) -> dict[str, int]:
     """Score every review with text, write scores back, refresh and upsert metrics.
 
-    ``score_reviews(reviews, lexicon, samples)`` returns (review_id,
-    sentiment_score) for the reviews it is given. With nothing to score the job
-    stops after the schema step.
+    ``score_reviews(reviews, lexicon, samples)`` returns the reviews it is given with
+    ``sentiment_score`` set. Each row is scored from its own text, so reviews that share an id
+    do not share a score. With nothing to score the job stops after the schema step.
     """
     ensure_metrics_schema(store)
-    scorable = store.read(REVIEWS).where(F.col("text").isNotNull())
+    reviews = store.read(REVIEWS)
+    scorable = reviews.where(F.col("text").isNotNull())
     if scorable.isEmpty():
         return {"scored": 0}
-    scored = score_reviews(scorable, lexicon, samples)
-    # Reviews repeated under one id carry the same text only by chance; the
-    # merge needs one score per id, so the smallest score of an id is kept.
-    per_id = (scored.where(F.col("review_id").isNotNull()).groupBy("review_id")
-              .agg(F.min("sentiment_score").alias("sentiment_score")))
-    counts = {"scored": merge_scores(store, per_id)}
+    scored = score_reviews(scorable, lexicon, samples).select(reviews.columns)
+    counts = {"scored": store.overwrite(REVIEWS, scored.unionByName(reviews.where(F.col("text").isNull())))}
     counts["metrics"] = refresh_metrics(store)
     return counts
 
 
 def photo_job(store: TableStore, hotel_rows: DataFrame, responses: DataFrame,
-              run_ts: dt.datetime) -> tuple[int, DataFrame]:
-    """Append photo rows of the first hitting query per hotel; returns (rows, missed hotels)."""
-    rows, missed = photos.photo_enrichment(hotel_rows, responses, run_ts)
-    appended = store.append(PHOTOS, rows)
+              run_ts: dt.datetime) -> int:
+    """Append photo rows of the first hitting query per hotel; returns the rows appended.
+
+    The search runs once into a table of its own. Hotels whose queries all missed are listed
+    in the table of missed hotels.
+    """
+    store.overwrite(PHOTO_SEARCH, photos.search_hotels(hotel_rows, responses))
+    found = store.read(PHOTO_SEARCH)
+    store.overwrite(PHOTO_MISSES, photos.missed_hotels(found))
+    appended = store.append(PHOTOS, photos.photo_rows_from_hits(found, run_ts))
     log.info("appended %d photo rows", appended)
-    return appended, missed
+    return appended
 
 
 def country_stats_job(store: TableStore, reviews: DataFrame) -> int:
@@ -152,7 +158,11 @@ def quarantine_hotels(store: TableStore, hotel_sheet: DataFrame) -> int:
 
 def quarantine_reviews(store: TableStore, review_sheet: DataFrame, hotel_sheet: DataFrame,
                        run_ts: dt.datetime) -> dict[str, int]:
-    """Set flagged review rows aside and load the clean rows into the review table."""
-    clean, bad = quality.split_reviews(review_sheet, hotel_sheet)
+    """Set flagged review rows aside and load the clean rows into the review table.
+
+    All rows are written once with their flags, so the check against the hotels runs once.
+    """
+    store.overwrite(FLAGGED_REVIEWS, quality.review_flags(review_sheet, hotel_sheet))
+    clean, bad = quality.split_flagged(store.read(FLAGGED_REVIEWS))
     return {"quarantined": store.overwrite(REVIEW_QUARANTINE, bad),
             "loaded": store.overwrite(REVIEWS, conform_reviews(clean, run_ts))}

@@ -333,8 +333,8 @@ def review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def photo_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the photo rows found by the fallback search to a fresh photo table."""
     store = _store(spark, "photos")
-    appended, _missed = jobs.photo_job(store, hotel_search_rows(spark, data_dir),
-                                       table(spark, data_dir, "search_responses"), RUN_TS)
+    appended = jobs.photo_job(store, hotel_search_rows(spark, data_dir),
+                              table(spark, data_dir, "search_responses"), RUN_TS)
     if appended == 0:
         return spark.createDataFrame([], schemas.PHOTOS)
     return store.read(jobs.PHOTOS)
@@ -380,8 +380,7 @@ def route_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _route_scorer(reviews: DataFrame, lexicon: DataFrame, samples: DataFrame) -> DataFrame:
     from stayscope.operators.routing import route_sentiment as route
-    out = route(reviews.select("review_id", "language", "text"), lexicon, samples)
-    return out.select("review_id", "sentiment_score")
+    return route(reviews.drop("sentiment_score"), lexicon, samples)
 
 
 def sentiment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,12 +396,13 @@ def sentiment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documented order: ingest, sentiment, photos, origin counts, dashboard view.
 
-    Starts from the stored metrics and photo rows of earlier runs, appends this
-    run's photo rows and returns the published dashboard view.
+    Starts from the stored metrics and photo rows of earlier runs: hotels without new reviews
+    keep their metrics. Appends this run's photo rows and returns the published dashboard view.
     """
     store = _store(spark, "full-refresh")
     hotel_sheet = table(spark, data_dir, "hotel_sheet")
     jobs.ingest_job(store, hotel_sheet, table(spark, data_dir, "review_sheet"), RUN_TS)
+    store.overwrite(jobs.METRICS, table(spark, data_dir, "metrics_prior"))
     jobs.sentiment_job(store, _route_scorer, table(spark, data_dir, "en_lexicon"),
                        table(spark, data_dir, "lang_samples"))
     store.overwrite(jobs.PHOTOS, table(spark, data_dir, "photo_rows"))
@@ -441,10 +441,12 @@ def approx_hotel_score_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 # -- the review change feed (batch) ---------------------------------------------------------
 def review_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the whole change feed to the review rows by merge on review id."""
+    """Merge the whole change feed into the review table on review id and return the table."""
     from stayscope.operators import feed
     target = feed.review_table_from_sheet(table(spark, data_dir, "review_sheet"))
-    return feed.apply_feed(target, feed.feed_winners(table(spark, data_dir, "review_feed")))
+    store = _store(spark, "feed-merge")
+    store.overwrite(jobs.REVIEWS, feed.apply_feed(target, feed.feed_winners(table(spark, data_dir, "review_feed"))))
+    return store.read(jobs.REVIEWS)
 
 
 def en_lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stayscope.operators import feed
 from stayscope.plans.common import table
 from stayscope.session import fresh_folder
-from stayscope.sources.sinks import TableStore
 from stayscope.sources.tables import table_path
 from stayscope.streaming import feed_jobs as fj
 
@@ -21,26 +20,12 @@ def _paths(spark: SparkSession, purpose: str) -> fj.FeedPaths:
     return fj.FeedPaths(fresh_folder(spark, purpose))
 
 
-def _winners(spark: SparkSession, data_dir: str, purpose: str) -> DataFrame:
-    paths = _paths(spark, purpose)
-    fj.run_winners(spark, table_path(data_dir, "review_feed"), paths)
-    return fj.current_winners(spark, paths)
-
-
 def review_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review table kept current from the streamed feed (merge on review id).
-
-    The stream keeps winners in state and logs them per micro-batch; at the
-    end of the run the base table is merged with the current winners and the
-    result written as the next version of the review table (compaction).
-    Merging against the base, not the previous version, keeps the rows of a
-    review that one batch deletes and a later batch brings back.
-    """
-    winners = _winners(spark, data_dir, "feed-upsert")
-    target = feed.review_table_from_sheet(table(spark, data_dir, "review_sheet"))
-    store = TableStore(spark, fresh_folder(spark, "feed-upsert-table"))
-    store.overwrite("hotel_reviews", feed.apply_feed(target, winners))
-    return store.read("hotel_reviews")
+    """The review table kept current from the streamed feed, merged per micro-batch on review id."""
+    paths = _paths(spark, "feed-upsert")
+    base = feed.with_feed_columns(feed.review_table_from_sheet(table(spark, data_dir, "review_sheet")))
+    fj.run_merge(spark, table_path(data_dir, "review_feed"), paths, base, feed.merge_feed)
+    return feed.live_reviews(fj.merged_table(spark, paths))
 
 
 def hotel_review_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,18 +45,18 @@ def stream_origin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_vi_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vietnamese score of each live Vietnamese review's newest text, written as a table."""
-    scores = feed.live_vi_scores(_winners(spark, data_dir, "feed-vi-scores"))
-    store = TableStore(spark, fresh_folder(spark, "feed-vi-scores-table"))
-    store.overwrite("review_vi_scores", scores)
-    return store.read("review_vi_scores")
+    """Vietnamese score of each live Vietnamese review's newest text, merged per micro-batch."""
+    paths = _paths(spark, "feed-vi-scores")
+    base = spark.createDataFrame([], feed.VI_SCORES)
+    fj.run_merge(spark, table_path(data_dir, "review_feed"), paths, base, feed.merge_vi_scores)
+    return fj.merged_table(spark, paths)
 
 
 def feed_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct feed events per hour of arrival, late ones in their own hour."""
     paths = _paths(spark, "feed-hourly")
-    fj.run_events(spark, table_path(data_dir, "review_feed"), paths)
-    return feed.hourly_arrivals(fj.logged_events(spark, paths))
+    fj.run_hourly(spark, table_path(data_dir, "review_feed"), paths)
+    return fj.merged_table(spark, paths)
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

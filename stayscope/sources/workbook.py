@@ -20,7 +20,7 @@ import zipfile
 import xml.etree.ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.session import ship_package
@@ -100,15 +100,18 @@ def iter_sheet_rows(content: bytes, columns: list[str]):
     position: dict[int, int] = {}
     header_seen = False
     with zf.open(_first_sheet_path(zf)) as fh:
-        for _event, el in ET.iterparse(fh):
-            if el.tag != f"{_MAIN}row":
+        rows = None
+        for event, el in ET.iterparse(fh, ("start", "end")):
+            if event == "start" and el.tag == f"{_MAIN}sheetData":
+                rows = el
+            if event == "start" or el.tag != f"{_MAIN}row":
                 continue
             cells = {}
             for c in el.iter(f"{_MAIN}c"):
                 ref = c.get("r")
                 idx = column_index(ref) if ref else len(cells)
                 cells[idx] = _cell_value(c, shared)
-            el.clear()
+            rows.clear()
             if not header_seen:
                 header_seen = True
                 names = {i: (v or "").strip() for i, v in cells.items()}
@@ -136,12 +139,21 @@ def _decode(columns: list[str]):
     return decode
 
 
-def read_workbooks(spark: SparkSession, folder: str, columns: dict[str, str]) -> DataFrame:
+def date_text(c: str) -> Column:
+    """Cell text with a serial day number (1 is 1900-01-01 from March 1900 on) as ``yyyy-MM-dd``."""
+    days = F.col(c).try_cast("double").cast("int")
+    day = F.date_add(F.lit("1899-12-30").cast("date"), days)
+    return F.when(F.col(c).rlike(r"^[0-9]{1,7}(\.[0-9]+)?$"), day.cast("string")).otherwise(F.col(c))
+
+
+def read_workbooks(spark: SparkSession, folder: str, columns: dict[str, str],
+                   dates: tuple[str, ...] = ()) -> DataFrame:
     """Rows of the first sheet of every ``.xlsx`` file in ``folder``.
 
     ``columns`` maps trimmed header names to Spark types; number cells are
     read into ``bigint`` or ``double`` columns, everything else stays text.
-    Headers the caller does not name are skipped.
+    Headers the caller does not name are skipped. Text columns named in ``dates`` may hold
+    dates as spreadsheets store them, as serial day numbers; these come back as ``yyyy-MM-dd``.
     """
     ship_package(spark)
     names = list(columns)
@@ -149,5 +161,6 @@ def read_workbooks(spark: SparkSession, folder: str, columns: dict[str, str]) ->
              .select("content"))
     schema = ", ".join(f"`{n}` string" for n in names)
     raw = files.mapInPandas(_decode(names), schema)
+    raw = raw.withColumns({c: date_text(c) for c in dates}) if dates else raw
     return raw.select(*[F.col(f"`{n}`").try_cast(t).alias(n) if t != "string" else F.col(f"`{n}`")
                         for n, t in columns.items()])

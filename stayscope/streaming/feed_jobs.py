@@ -32,6 +32,10 @@ from pyspark.sql import functions as F
 
 from stayscope import schemas
 from stayscope.operators import feed
+from stayscope.sources.sinks import TableStore
+
+#: Name of the table that a merging job keeps below its folder.
+TABLE = "current"
 
 
 @dataclass
@@ -103,6 +107,56 @@ def run_winners(spark: SparkSession, source: str, paths: FeedPaths,
     _run(builder, max_batches is None, max_batches)
 
 
+def run_merge(spark: SparkSession, source: str, paths: FeedPaths, base: DataFrame, merge,
+              files_per_batch: int | None = None, max_batches: int | None = None) -> None:
+    """Keep a table current: every micro-batch merges its winners into the newest version.
+
+    ``merge(table, winners)`` returns the table's next version; ``base`` is the table before
+    the first event. The state names the winner among all events so far, so a late event
+    merges the same values again, and so does a batch that is replayed after a crash.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store = TableStore(batch.sparkSession, paths.root)
+        store.overwrite(TABLE, merge(store.read(TABLE), feed.flatten_winners(batch)))
+
+    store = TableStore(spark, paths.root)
+    if not store.exists(TABLE):
+        store.overwrite(TABLE, base)
+    winners = read_feed(spark, source, files_per_batch).groupBy("review_id").agg(feed.winner_struct())
+    builder = (winners.writeStream.outputMode("update")
+               .option("checkpointLocation", f"{paths.checkpoint}/merge").foreachBatch(write))
+    _run(builder, max_batches is None, max_batches)
+
+
+def merged_table(spark: SparkSession, paths: FeedPaths) -> DataFrame:
+    """The newest version of the table that ``run_merge`` keeps."""
+    return TableStore(spark, paths.root).read(TABLE)
+
+
+def run_hourly(spark: SparkSession, source: str, paths: FeedPaths,
+               files_per_batch: int | None = None, max_batches: int | None = None) -> None:
+    """Keep the hourly event counts current: a micro-batch recounts the hours it has events of."""
+    hour = F.window("arrived_at", "1 hour").start
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        _write_batch(paths.events)(batch, batch_id)
+        events = session.read.schema(schemas.REVIEW_FEED).parquet(paths.events)
+        touched = (session.read.schema(schemas.REVIEW_FEED).parquet(f"{paths.events}/batch_id={batch_id}")
+                   .select(hour.alias("window_start")).distinct())
+        counts = feed.hourly_arrivals(events.withColumn("window_start", hour)
+                                      .join(touched, "window_start", "left_semi").drop("window_start"))
+        store = TableStore(session, paths.root)
+        if store.exists(TABLE):
+            counts = store.read(TABLE).join(touched, "window_start", "left_anti").unionByName(counts)
+        store.overwrite(TABLE, counts)
+
+    events = read_feed(spark, source, files_per_batch).dropDuplicates(["feed_id"])
+    builder = (events.writeStream.outputMode("append")
+               .option("checkpointLocation", f"{paths.checkpoint}/hourly").foreachBatch(write))
+    _run(builder, max_batches is None, max_batches)
+
+
 def run_events(spark: SparkSession, source: str, paths: FeedPaths,
                files_per_batch: int | None = None, max_batches: int | None = None) -> None:
     """Process the feed into the log of distinct events (one row per feed_id)."""

@@ -116,19 +116,45 @@ def test_english_score_signs(spark, text, sign):
     assert -1.0 <= score <= 1.0 and (score > 0) - (score < 0) == sign
 
 
-def test_english_paths_agree(spark, sf_small):
-    reviews = spark.read.parquet(f"{sf_small}/review_sheet.parquet").select("id", "text")
-    lexicon = spark.read.parquet(f"{sf_small}/en_lexicon.parquet")
-    a = {(r.id, r.text): r.en_score for r in en.en_sentiment(reviews, "text", lexicon).collect()}
-    b = {(r.id, r.text): r.en_score for r in en._en_sentiment_join(
-        reviews, "text", en.clean_lexicon(lexicon), en.VaderParams(), "en_score").collect()}
-    assert a == b
-
-
-def test_coverage_paths_agree(spark, sf_small, monkeypatch):
-    reviews = spark.read.parquet(f"{sf_small}/review_sheet.parquet")
-    lexicon = spark.read.parquet(f"{sf_small}/en_lexicon.parquet")
-    inline = sorted(map(tuple, en.lexicon_coverage(reviews, lexicon).collect()), key=str)
-    monkeypatch.setattr(en, "MAX_BROADCAST_TERMS", 0)
-    joined = sorted(map(tuple, en.lexicon_coverage(reviews, lexicon).collect()), key=str)
-    assert inline == joined
+# Expected values worked out by hand: total / sqrt(total^2 + 15), to three places.
+@pytest.mark.parametrize("text,total", [
+    ("a good room", 2.0),
+    ("not good", 2.0 * -0.74),
+    ("It isn't that good", 2.0 * -0.74),
+    ("isnt good", 2.0 * -0.74),
+    ("a pleasant good room", 2.0),
+    ("very good", 2.0 + 0.293),
+    ("very nice good", 2.0 + 0.293 * 0.95),
+    ("slightly good", 2.0 - 0.293),
+    ("A GOOD room", 2.0 + 0.733),
+    ("GOOD ROOM", 2.0),
+    ("good but bad", 2.0 * 0.5 - 3.0 * 1.5),
+    ("good!!", 2.0 + 2 * 0.292),
+    ("bad??", -3.0 - 2 * 0.18),
+    ("great value for money", 2.5),
+])
+def test_english_score_values(text, total):
+    lexicon = {"good": 2.0, "bad": -3.0, "value for money": 2.5}
+    assert en.score_text(text, lexicon, 3) == pytest.approx(total / (total ** 2 + 15) ** 0.5, abs=0.0006)
+
+
+def test_oversized_lexicon_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(en, "MAX_LEXICON_BYTES", 10)
+    rows = spark.createDataFrame([("good", 1.0)], "term string, valence double")
+    with pytest.raises(ValueError, match="too large"):
+        en.en_sentiment(rows, "term", rows)
+
+
+def test_score_quantiles_within_bounds(spark, sf_small):
+    scored = Q.scored_sheet(spark, sf_small).where("locationId is not null and score is not null")
+    scores = {}
+    for r in scored.select("locationId", "score").collect():
+        scores.setdefault(r.locationId, []).append(r.score)
+    got = Q.approx_hotel_score_quantiles(spark, sf_small).collect()
+    assert {r.hotel_id for r in got} == set(scores)
+    for r in got:
+        values = scores[r.hotel_id]
+        assert r.scored == len(values)
+        for value, share in ((r.p50, 0.5), (r.p90, 0.9)):
+            below, upto = sum(v < value for v in values), sum(v <= value for v in values)
+            assert below - 1 <= share * len(values) <= upto + 1

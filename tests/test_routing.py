@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import zipfile
 from xml.etree import ElementTree as ET
 
-from stayscope.operators.photos import rank_search_results
+from stayscope.operators.photos import rank_search_results, search_refetch_list
 from stayscope.operators.routing import route_sentiment
-from stayscope.sources.workbook import _MAIN, _rich_text
+from stayscope.plans import jobs
+from stayscope.sources.sinks import TableStore
+from stayscope.sources.workbook import _MAIN, _rich_text, read_workbooks
 
 EN = "the room was very clean and the staff were kind "
 VI = "phòng rất sạch sẽ và nhân viên thân thiện "
@@ -37,3 +40,50 @@ def test_phonetic_guides_are_no_cell_text():
     space = _MAIN.strip("{}")
     item = ET.fromstring(f'<si xmlns="{space}"><r><t>東</t></r><r><t>京</t></r><rPh><t>トウキョウ</t></rPh></si>')
     assert _rich_text(item) == "東京"
+
+
+def test_text_after_a_body_makes_it_unusable(spark):
+    bodies = ['{"results": []}', ' {"results": []}\n', '{"results": []} x', '{"results": []}]', '[]', '{"results"', None]
+    rows = spark.createDataFrame([(i, str(i), 200, b, dt.datetime(2025, 1, 1)) for i, b in enumerate(bodies)],
+                                 "response_id long, query string, status int, body string, fetched_at timestamp")
+    assert sorted(r["query"] for r in search_refetch_list(rows).collect()) == ["2", "3", "4", "5", "6"]
+
+
+def test_reviews_that_share_an_id_keep_their_own_scores(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = [("a", "h", 5, "en", "clean"), ("a", "h", 1, "en", "dirty"), ("b", "h", 3, "en", None)]
+    store.overwrite(jobs.REVIEWS, spark.createDataFrame(
+        [(*r, None) for r in rows],
+        "review_id string, hotel_id string, rating long, language string, text string, sentiment_score double"))
+    lexicon = spark.createDataFrame([("clean", 2.0), ("dirty", -2.0)], "term string, valence double")
+    samples = spark.createDataFrame([(VI, "vi"), (EN, "en")], "text string, lang string")
+    jobs.sentiment_job(store, lambda r, lex, s: route_sentiment(r.drop("sentiment_score"), lex, s), lexicon, samples)
+    got = {r["text"]: r["sentiment_score"] for r in store.read(jobs.REVIEWS).collect()}
+    assert got["clean"] > 0 > got["dirty"] and got[None] is None and len(got) == 3
+
+
+def test_hotels_without_a_hit_are_listed(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    hotels = spark.createDataFrame([("1", "Sea", "Hue"), ("2", "Sun", "Hue")],
+                                   "hotel_id string, name string, parent_geo string")
+    responses = spark.createDataFrame(
+        [(1, "Sea Hue", 200, '{"results": [{"id": "p"}]}', dt.datetime(2025, 1, 1))],
+        "response_id long, query string, status int, body string, fetched_at timestamp")
+    assert jobs.photo_job(store, hotels, responses, dt.datetime(2025, 1, 2)) == 1
+    assert [r["hotel_id"] for r in store.read(jobs.PHOTO_MISSES).collect()] == ["2"]
+
+
+def test_workbook_folder_to_typed_dates(spark, tmp_path):
+    space = _MAIN.strip("{}")
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    cells = [("day", "note"), ("45658", "45658"), ("45658.5", "x"), ("2025-01-03", "y")]
+    rows = "".join("<row>" + "".join(f'<c t="str"><v>{v}</v></c>' for v in r) + "</row>" for r in cells)
+    with zipfile.ZipFile(tmp_path / "book.xlsx", "w") as book:
+        book.writestr("xl/workbook.xml", f'<workbook xmlns="{space}" xmlns:r="{rel}"><sheets>'
+                                         '<sheet name="s" sheetId="1" r:id="r1"/></sheets></workbook>')
+        book.writestr("xl/_rels/workbook.xml.rels",
+                      '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                      '<Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>')
+        book.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{space}"><sheetData>{rows}</sheetData></worksheet>')
+    got = read_workbooks(spark, str(tmp_path), {"day": "string", "note": "string"}, dates=("day",)).collect()
+    assert [tuple(r) for r in got] == [("2025-01-01", "45658"), ("2025-01-01", "x"), ("2025-01-03", "y")]

@@ -75,3 +75,45 @@ def test_origin_table_survives_restarts(spark, sf_mid):
     streamed = hotel_counts.current_origin_counts(spark, paths)
     batch = feed.live_origin_counts(feed.feed_winners(events))
     assert rows_of_spark(streamed, batch.columns) == rows_of_spark(batch, batch.columns)
+
+
+def test_review_table_is_merged_per_batch_and_survives_restarts(spark, sf_small):
+    landing, events = _split_feed(spark, sf_small, 4)
+    sheet = feed.review_table_from_sheet(spark.read.parquet(os.path.join(sf_small, "review_sheet.parquet")))
+    paths = fj.FeedPaths(tempfile.mkdtemp(prefix="feed-merge-"))
+    base = feed.with_feed_columns(sheet)
+    fj.run_merge(spark, landing, paths, base, feed.merge_feed, files_per_batch=1, max_batches=2)
+    assert feed.live_reviews(fj.merged_table(spark, paths)).where("applied_feed_id is not null").count() > 0
+    fj.run_merge(spark, landing, paths, base, feed.merge_feed, files_per_batch=1)
+    streamed = feed.live_reviews(fj.merged_table(spark, paths))
+    batch = feed.apply_feed(sheet, feed.feed_winners(events))
+    assert rows_of_spark(streamed, batch.columns) == rows_of_spark(batch, batch.columns)
+
+
+def test_a_deleted_review_comes_back_with_its_other_columns(spark):
+    # Made-up events: the review is deleted, then written again.
+    review = spark.createDataFrame(
+        [("r", "h", "u", 3, "en", "old", "2025-01-01")],
+        "review_id string, hotel_id string, user_id string, rating long, language string, text string,"
+        " created_date_raw string")
+    event = ("review_id string, feed_id long, deleted boolean, hotel_id string, rating long, language string,"
+             " text string")
+    delete = spark.createDataFrame([("r", 1, True, None, None, None, None)], event)
+    again = spark.createDataFrame([("r", 2, False, "h", 5, "en", "new")], event)
+    deleted = feed.merge_feed(feed.with_feed_columns(review), delete)
+    assert feed.live_reviews(deleted).count() == 0
+    back = feed.live_reviews(feed.merge_feed(deleted, again)).collect()
+    assert [tuple(r) for r in back] == [("r", "h", "u", 5, "en", "new", "2025-01-01", 2)]
+
+
+def test_vi_scores_and_hourly_counts_are_kept_per_batch(spark, sf_small):
+    landing, events = _split_feed(spark, sf_small, 3)
+    scores, hours = (fj.FeedPaths(tempfile.mkdtemp(prefix="feed-kept-")) for _ in range(2))
+    empty = spark.createDataFrame([], feed.VI_SCORES)
+    fj.run_merge(spark, landing, scores, empty, feed.merge_vi_scores, files_per_batch=1, max_batches=1)
+    fj.run_merge(spark, landing, scores, empty, feed.merge_vi_scores, files_per_batch=1)
+    fj.run_hourly(spark, landing, hours, files_per_batch=1, max_batches=1)
+    fj.run_hourly(spark, landing, hours, files_per_batch=1)
+    for paths, batch in ((scores, feed.live_vi_scores(feed.feed_winners(events))),
+                         (hours, feed.hourly_arrivals(events))):
+        assert rows_of_spark(fj.merged_table(spark, paths), batch.columns) == rows_of_spark(batch, batch.columns)
