@@ -11,13 +11,13 @@ feed was cut into micro-batches.
   leaves the winner unchanged. ``foreachBatch`` writes those rows to a change
   log folder named by the batch id with mode ``overwrite``, so a batch that
   is replayed after a crash rewrites the same folder instead of appending
-  twice (idempotent sink). Review table, per-hotel counts, origin counts and
-  Vietnamese scores are merges over the change log: the newest row per id
-  wins again, which equals the state.
+  twice (idempotent sink).
+* The merge job keeps the same state and merges each micro-batch's winners
+  into the newest version of a table: the review table or Vietnamese scores.
 * The event job de-duplicates feed ids in state (``dropDuplicates`` without a
   watermark, since no event may be dropped however late) and logs distinct
-  events per batch the same idempotent way; hourly counts and the dead-letter
-  table read that log.
+  events per batch the same idempotent way. The hourly job recounts the hours
+  that a micro-batch has events of; the dead-letter job logs faulty events.
 
 State lives in RocksDB when the session uses its provider, so large id sets
 spill to local disk and are snapshotted into the checkpoint.
