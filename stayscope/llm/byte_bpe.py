@@ -26,6 +26,8 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
                  r"""|\s+(?!\S)|\s+""")
 #: Rows turned over at once, which bounds the memory of a Python worker.
 ROWS_AT_ONCE = 256
+#: Words a worker remembers the ids of; encoding and decoding workers run side by side.
+REMEMBERED_WORDS = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -91,7 +93,7 @@ def _lists(values: list[np.ndarray]) -> pa.ListArray:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    encode, table = encoder(definition).encode, byte_table(definition)
+    encode, table = encoder(definition, REMEMBERED_WORDS).encode, byte_table(definition)
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS_AT_ONCE):
             part = batch.slice(at, ROWS_AT_ONCE)

@@ -39,12 +39,12 @@ def byte_characters() -> list[str]:
 class _Memory(dict):
     """A mapping that works out missing entries and forgets all of them when it is full."""
 
-    def __init__(self, work_out):
+    def __init__(self, work_out, limit: int):
         super().__init__()
-        self._work_out = work_out
+        self._work_out, self._limit = work_out, limit
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= self._limit:
             self.clear()
         value = self[key] = self._work_out(key)
         return value
@@ -57,7 +57,7 @@ class TextEncoder:
     byte-to-character mapping; a split that drops what it does not match drops spaces.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED):
         split, level = json.loads(definition)["pre_tokenizer"]["pretokenizers"]
         if (split["type"], level["type"], level["use_regex"]) != ("Split", "ByteLevel", False):
             raise ValueError("the pre-tokenizer must be a split and a byte mapping")
@@ -70,9 +70,9 @@ class TextEncoder:
         self._lowers = bool(self._normalizer) and all(
             self._normalizer.normalize_str(c) == c.lower() for c in map(chr, range(ord(_NOT_SIMPLE)))
             if c.isalpha()) and self._pre_tokens("aZ\xe0") == ["aZ\xe0"]
-        self._tokens = _Memory(self._merge)
-        self._parts = _Memory(self._encode_part)
-        self._spaced = _Memory(lambda part: self._encode_part(" " + part))
+        self._tokens = _Memory(self._merge, remembered)
+        self._parts = _Memory(self._encode_part, remembered)
+        self._spaced = _Memory(lambda part: self._encode_part(" " + part), remembered)
 
     def _merge(self, pre_token: str) -> bytes:
         if not (pre_token.isascii() and pre_token.isalpha()):  # letters stand for themselves
@@ -100,9 +100,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> TextEncoder:
+def encoder(definition: str, remembered: int = REMEMBERED) -> TextEncoder:
     """One encoder per Python worker and tokenizer definition (the text of its JSON file)."""
-    return TextEncoder(definition)
+    return TextEncoder(definition, remembered)
 
 
 def read_definition(path: str) -> str:
