@@ -1,54 +1,69 @@
-"""Per-hotel live review counts maintained as the feed stream advances.
-
-State per review id is its current winner (``applyInPandasWithState``). When
-a batch brings a newer winner, the review's old contribution is withdrawn and
-the new one added, as delta rows (hotel, live, rated, rating sum). Each
-micro-batch folds its deltas into the previous version of the per-hotel table
-and writes version ``batch_id`` (overwrite of that folder, so a replayed batch
-rewrites the same version). Work per batch is one pass over the per-hotel
-table, never over all reviews.
+"""Per-hotel tables of live reviews maintained as the feed stream advances.
+
+State per review id is its current winner (``applyInPandasWithState``), kept as what that
+winner adds to the table; texts never enter it. When a batch brings a newer winner, the
+review's old contribution is withdrawn and the new one added, as delta rows. Each
+micro-batch folds its deltas into the previous version of the per-hotel table and writes
+version ``batch_id`` (overwrite of that folder, so a replayed batch rewrites the same
+version). Work per batch is one pass over the per-hotel table, never over all reviews.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from stayscope.functions import language_code, origin_label
 from stayscope.session import ship_package
-from stayscope.streaming.feed_jobs import FeedPaths, read_feed
+from stayscope.streaming.feed_jobs import FeedPaths, _run, read_feed
 
-DELTAS = "hotel_id string, d_live long, d_rated long, d_sum double"
-STATE = "arrived_at timestamp, feed_id long, deleted boolean, hotel_id string, rating double"
-TABLE = "hotel_id string, live long, rated long, rating_sum double"
 
+class Tally(NamedTuple):
+    """A table of sums: what it groups by, and what a live review adds to each sum (never null)."""
 
-def _contribution(w, sign: int):
-    rating = w[4]
-    rated = rating is not None and not pd.isna(rating)
-    return (w[3], sign, sign * int(rated), sign * (float(rating) if rated else 0.0))
+    name: str
+    keys: dict[str, Column]
+    sums: dict[str, Column]
+    schema: str
 
 
-def _advance(key, batches, state):
-    old = state.get if state.exists else None
-    best = old
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            cand = (r.arrived_at, int(r.feed_id), bool(r.deleted),
-                    None if r.hotel_id is None or pd.isna(r.hotel_id) else r.hotel_id,
-                    None if pd.isna(r.rating) else float(r.rating))
-            if best is None or (pd.Timestamp(cand[0]), cand[1]) > (pd.Timestamp(best[0]), best[1]):
-                best = cand
-    out = []
-    if best is not None and (old is None or (pd.Timestamp(best[0]), best[1]) != (pd.Timestamp(old[0]), old[1])):
-        if old is not None and not old[2]:
-            out.append(_contribution(old, -1))
-        if not best[2]:
-            out.append(_contribution(best, 1))
+def _hotel_tally() -> Tally:
+    rating = F.col("rating").cast("double")
+    return Tally("hotel_counts", {"hotel_id": F.col("hotel_id")},
+                 {"live": F.lit(1).cast("long"), "rated": rating.isNotNull().cast("long"),
+                  "rating_sum": F.coalesce(rating, F.lit(0.0))},
+                 "hotel_id string, live long, rated long, rating_sum double")
+
+
+def _origin_tally() -> Tally:
+    label = origin_label(language_code("language"))
+    return Tally("origin_counts", {"hotel_id": F.col("hotel_id"), "country_label": label},
+                 {"reviews": label.isNotNull().cast("long")},
+                 "hotel_id string, country_label string, reviews long")
+
+
+def _advance(n_keys: int, columns: list[str]):
+    """State function: the change that a review's events make to the table."""
+    def order(event):
+        return pd.Timestamp(event[0]), event[1]
+
+    def advance(key, batches, state):
+        old = state.get if state.exists else None
+        events = [e for pdf in batches
+                  for e in pdf[["arrived_at", "feed_id", *columns]].itertuples(index=False, name=None)]
+        best = max(events, key=order)
+        if old is not None and order(best) <= order(old):
+            return
         state.update(best)
-    if out:
-        yield pd.DataFrame(out, columns=["hotel_id", "d_live", "d_rated", "d_sum"])
+        withdrawn = [] if old is None else [(*old[2:2 + n_keys], *(-x for x in old[2 + n_keys:]))]
+        changes = [c for c in (*withdrawn, best[2:]) if any(c[n_keys:])]
+        if changes:
+            yield pd.DataFrame(changes, columns=columns)
+    return advance
 
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:
@@ -65,107 +80,57 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
     return sorted(out)
 
 
-def _fold(folder: str):
+def _version(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
+    """The newest version of a table, or the newest of an earlier batch than ``before``."""
+    versions = [v for v in _versions(spark, folder) if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/batch_id={versions[-1]}")
+
+
+def _maintain(spark: SparkSession, source: str, paths: FeedPaths, tally: Tally,
+              files_per_batch: int | None, max_batches: int | None) -> None:
+    folder, keys, sums = f"{paths.root}/{tally.name}", list(tally.keys), list(tally.sums)
+
     def fold(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        earlier = [v for v in _versions(spark, folder) if v < batch_id]
-        prev = (spark.read.schema(TABLE).parquet(f"{folder}/batch_id={earlier[-1]}") if earlier
-                else spark.createDataFrame([], TABLE))
-        d = deltas.select("hotel_id", F.col("d_live").alias("live"), F.col("d_rated").alias("rated"),
-                          F.col("d_sum").alias("rating_sum"))
-        new = (prev.unionByName(d).groupBy("hotel_id")
-               .agg(F.sum("live").alias("live"), F.sum("rated").alias("rated"),
-                    F.sum("rating_sum").alias("rating_sum")))
-        new.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-    return fold
+        earlier = _version(deltas.sparkSession, folder, tally.schema, before=batch_id)
+        (earlier.unionByName(deltas).groupBy(*keys).agg(*[F.sum(s).alias(s) for s in sums])
+         .write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}"))
+
+    ship_package(spark)
+    live = ~F.coalesce(F.col("deleted"), F.lit(False))
+    events = read_feed(spark, source, files_per_batch).select(
+        "review_id", "arrived_at", "feed_id", *[c.alias(k) for k, c in tally.keys.items()],
+        *[F.when(live, c).otherwise(0).alias(s) for s, c in tally.sums.items()])
+    deltas = events.groupBy("review_id").applyInPandasWithState(
+        _advance(len(keys), keys + sums), tally.schema, f"arrived_at timestamp, feed_id long, {tally.schema}",
+        "append", GroupStateTimeout.NoTimeout)
+    _run(deltas.writeStream.outputMode("append")
+         .option("checkpointLocation", f"{paths.checkpoint}/{tally.name}").foreachBatch(fold),
+         max_batches is None, max_batches)
 
 
 def run_hotel_counts(spark: SparkSession, source: str, paths: FeedPaths,
                      files_per_batch: int | None = None, max_batches: int | None = None) -> None:
     """Advance the per-hotel table through the feed (or ``max_batches`` micro-batches)."""
-    from stayscope.streaming.feed_jobs import _run
-    ship_package(spark)
-    events = read_feed(spark, source, files_per_batch).select(
-        "review_id", "arrived_at", "feed_id", "deleted", "hotel_id",
-        F.col("rating").cast("double").alias("rating"))
-    deltas = events.groupBy("review_id").applyInPandasWithState(
-        _advance, DELTAS, STATE, "append", GroupStateTimeout.NoTimeout)
-    builder = (deltas.writeStream.outputMode("append")
-               .option("checkpointLocation", f"{paths.checkpoint}/hotel_counts")
-               .foreachBatch(_fold(f"{paths.root}/hotel_counts")))
-    _run(builder, max_batches is None, max_batches)
+    _maintain(spark, source, paths, _hotel_tally(), files_per_batch, max_batches)
 
 
 def current_hotel_counts(spark: SparkSession, paths: FeedPaths) -> DataFrame:
     """The newest per-hotel table: hotels with live reviews, rated ones and mean rating."""
-    folder = f"{paths.root}/hotel_counts"
-    versions = _versions(spark, folder)
-    table = (spark.read.schema(TABLE).parquet(f"{folder}/batch_id={versions[-1]}") if versions
-             else spark.createDataFrame([], TABLE))
-    return (table.where(F.col("live") > 0)
+    tally = _hotel_tally()
+    return (_version(spark, f"{paths.root}/{tally.name}", tally.schema).where(F.col("live") > 0)
             .select("hotel_id", F.col("live").alias("live_reviews"), "rated",
                     F.try_divide(F.col("rating_sum"), F.col("rated")).alias("average_rating")))
 
 
-ORIGIN_DELTAS = "hotel_id string, country_label string, d long"
-ORIGIN_STATE = "arrived_at timestamp, feed_id long, deleted boolean, hotel_id string, country_label string"
-ORIGIN_TABLE = "hotel_id string, country_label string, reviews long"
-
-
-def _advance_origin(key, batches, state):
-    old = state.get if state.exists else None
-    best = old
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            cand = (r.arrived_at, int(r.feed_id), bool(r.deleted),
-                    None if r.hotel_id is None or pd.isna(r.hotel_id) else r.hotel_id,
-                    None if r.country_label is None or pd.isna(r.country_label) else r.country_label)
-            if best is None or (pd.Timestamp(cand[0]), cand[1]) > (pd.Timestamp(best[0]), best[1]):
-                best = cand
-    out = []
-    if best is not None and (old is None or (pd.Timestamp(best[0]), best[1]) != (pd.Timestamp(old[0]), old[1])):
-        if old is not None and not old[2] and old[4] is not None:
-            out.append((old[3], old[4], -1))
-        if not best[2] and best[4] is not None:
-            out.append((best[3], best[4], 1))
-        state.update(best)
-    if out:
-        yield pd.DataFrame(out, columns=["hotel_id", "country_label", "d"])
-
-
-def _fold_origin(folder: str):
-    def fold(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        earlier = [v for v in _versions(spark, folder) if v < batch_id]
-        prev = (spark.read.schema(ORIGIN_TABLE).parquet(f"{folder}/batch_id={earlier[-1]}") if earlier
-                else spark.createDataFrame([], ORIGIN_TABLE))
-        d = deltas.select("hotel_id", "country_label", F.col("d").alias("reviews"))
-        new = (prev.unionByName(d).groupBy("hotel_id", "country_label")
-               .agg(F.sum("reviews").alias("reviews")))
-        new.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-    return fold
-
-
 def run_origin_counts(spark: SparkSession, source: str, paths: FeedPaths,
                       files_per_batch: int | None = None, max_batches: int | None = None) -> None:
     """Advance the per-(hotel, origin) table of live reviews through the feed."""
-    from stayscope.functions import language_code, origin_label
-    from stayscope.streaming.feed_jobs import _run
-    ship_package(spark)
-    events = read_feed(spark, source, files_per_batch).select(
-        "review_id", "arrived_at", "feed_id", "deleted", "hotel_id",
-        origin_label(language_code("language")).alias("country_label"))
-    deltas = events.groupBy("review_id").applyInPandasWithState(
-        _advance_origin, ORIGIN_DELTAS, ORIGIN_STATE, "append", GroupStateTimeout.NoTimeout)
-    builder = (deltas.writeStream.outputMode("append")
-               .option("checkpointLocation", f"{paths.checkpoint}/origin_counts")
-               .foreachBatch(_fold_origin(f"{paths.root}/origin_counts")))
-    _run(builder, max_batches is None, max_batches)
+    _maintain(spark, source, paths, _origin_tally(), files_per_batch, max_batches)
 
 
 def current_origin_counts(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    folder = f"{paths.root}/origin_counts"
-    versions = _versions(spark, folder)
-    table = (spark.read.schema(ORIGIN_TABLE).parquet(f"{folder}/batch_id={versions[-1]}") if versions
-             else spark.createDataFrame([], ORIGIN_TABLE))
-    return table.where(F.col("reviews") > 0)
+    """The newest per-(hotel, origin) table, without pairs that have no live review."""
+    tally = _origin_tally()
+    return _version(spark, f"{paths.root}/{tally.name}", tally.schema).where(F.col("reviews") > 0)
