@@ -108,31 +108,40 @@ def refresh_metrics(store: TableStore) -> int:
 
 
 def sentiment_job(store: TableStore, score_reviews, lexicon: DataFrame | None = None,
-                  samples: DataFrame | None = None) -> dict[str, int]:
+                  samples: DataFrame | None = None, trial: int | None = None) -> dict[str, int]:
     """Score every review with text, write scores back, refresh and upsert metrics.
 
     ``score_reviews(reviews, lexicon, samples)`` returns the reviews it is given with
     ``sentiment_score`` set. Each row is scored from its own text, so reviews that share an id
-    do not share a score. With nothing to score the job stops after the schema step.
+    do not share a score. With nothing to score the job stops after the schema step. For a trial
+    run, ``trial`` limits scoring to that many review ids; all other rows stay as they are.
     """
     ensure_metrics_schema(store)
     reviews = store.read(REVIEWS)
-    scorable = reviews.where(F.col("text").isNotNull())
+    scorable, rest = reviews.where(F.col("text").isNotNull()), reviews.where(F.col("text").isNull())
+    if trial is not None:
+        ids = scorable.select("review_id").dropna().distinct().orderBy("review_id").limit(trial)
+        rest = rest.unionByName(scorable.join(ids, "review_id", "left_anti").select(reviews.columns))
+        scorable = scorable.join(ids, "review_id", "left_semi").select(reviews.columns)
     if scorable.isEmpty():
         return {"scored": 0}
     scored = score_reviews(scorable, lexicon, samples).select(reviews.columns)
-    counts = {"scored": store.overwrite(REVIEWS, scored.unionByName(reviews.where(F.col("text").isNull())))}
+    counts = {"scored": store.overwrite(REVIEWS, scored.unionByName(rest))}
     counts["metrics"] = refresh_metrics(store)
     return counts
 
 
 def photo_job(store: TableStore, hotel_rows: DataFrame, responses: DataFrame,
-              run_ts: dt.datetime) -> int:
+              run_ts: dt.datetime, trial: int | None = None) -> int:
     """Append photo rows of the first hitting query per hotel; returns the rows appended.
 
     The search runs once into a table of its own. Hotels whose queries all missed are listed
-    in the table of missed hotels.
+    in the table of missed hotels. For a trial run, ``trial`` limits the search to that many
+    hotel rows, smallest ids first.
     """
+    if trial is not None:
+        hotel_rows = hotel_rows.where("hotel_id is not null and name is not null").orderBy(
+            "hotel_id", "name", "parent_geo").limit(trial)
     store.overwrite(PHOTO_SEARCH, photos.search_hotels(hotel_rows, responses))
     found = store.read(PHOTO_SEARCH)
     store.overwrite(PHOTO_MISSES, photos.missed_hotels(found))

@@ -6,6 +6,8 @@ import datetime as dt
 import zipfile
 from xml.etree import ElementTree as ET
 
+from pyspark.sql import functions as F
+
 from stayscope.operators.photos import rank_search_results, search_refetch_list
 from stayscope.operators.routing import route_sentiment
 from stayscope.plans import jobs
@@ -73,6 +75,24 @@ def test_hotels_without_a_hit_are_listed(spark, tmp_path):
     assert [r["hotel_id"] for r in store.read(jobs.PHOTO_MISSES).collect()] == ["2"]
 
 
+def test_trial_runs_leave_the_other_rows_alone(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = [("a", "x", 0.5), ("b", "y", 0.5), (None, "z", 0.5), ("d", None, None)]
+    store.overwrite(jobs.REVIEWS, spark.createDataFrame(
+        [(i, "h", 3, t, s) for i, t, s in rows],
+        "review_id string, hotel_id string, rating long, text string, sentiment_score double"))
+    jobs.sentiment_job(store, lambda r, lex, s: r.withColumn("sentiment_score", F.lit(1.0)), trial=1)
+    got = {(r["review_id"], r["text"], r["sentiment_score"]) for r in store.read(jobs.REVIEWS).collect()}
+    assert got == {("a", "x", 1.0), ("b", "y", 0.5), (None, "z", 0.5), ("d", None, None)}
+    hotels = spark.createDataFrame([("2", "Sun", "Hue"), ("1", "Sea", None), (None, "No", "Hue")],
+                                   "hotel_id string, name string, parent_geo string")
+    responses = spark.createDataFrame(
+        [(1, "hotel interior", 200, '{"results": [{"id": "p"}]}', dt.datetime(2025, 1, 1))],
+        "response_id long, query string, status int, body string, fetched_at timestamp")
+    assert jobs.photo_job(store, hotels, responses, dt.datetime(2025, 1, 2), trial=1) == 1
+    assert [(r["hotel_id"], r["query_used"]) for r in store.read(jobs.PHOTOS).collect()] == [("1", "hotel interior")]
+
+
 def test_workbook_folder_to_typed_dates(spark, tmp_path):
     space = _MAIN.strip("{}")
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
