@@ -72,8 +72,9 @@ def fit_rules(labelled: DataFrame, trees: int = 20, depth: int = 3, penalty: flo
 
     Without rows the model scores one half; with one label only, it scores near that label.
     """
-    rows = stored(labelled.select("label", *[f"ratio_{i}" for i in range(len(RATIOS))])
-                  .coalesce(4), "quality-fit")
+    columns = ["label", *[f"ratio_{i}" for i in range(len(RATIOS))]]
+    # The few rows move, not the tasks that find them; sorted, they give the same trees every time.
+    rows = stored(labelled.select(columns).repartition(4).sortWithinPartitions(columns), "quality-fit")
     shares = rows.agg(F.count("*").alias("n"), F.avg("label").alias("good")).first()
     if not shares["n"]:
         return RuleModel(0.0, ())
