@@ -31,12 +31,14 @@ ROWS_AT_ONCE = 256
 SILENT = frozenset("script style noscript template title textarea select svg iframe object".split())
 #: Elements that hold boilerplate.
 BOILERPLATE = frozenset("head nav header footer aside form button dialog menu".split())
-#: Words in class, id or role that mark boilerplate.
+#: A class, id or role made of these words alone marks boilerplate: ``cookie-banner``, not ``has-sidebar``.
 BOILERPLATE_WORDS = frozenset("""
     ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice
     notices menu nav navbar navigation breadcrumb breadcrumbs sidebar header footer comment comments
     replies share sharing social related newsletter subscribe signup login popup modal widget
 """.split())
+#: Words that may stand beside them in such a name.
+PLACE_WORDS = frozenset(("site", "main", "global"))
 MAIN = frozenset(("article", "main"))
 #: Elements that end the text before them; all others are inline.
 BLOCKS = frozenset("""
@@ -50,49 +52,71 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)",
                   re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_WORDS = re.compile(r"[a-z]+")
+_WORDS = re.compile(r"[^\W\d_]{2,}")
 _HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 
 class Block(NamedTuple):
-    """A text between block boundaries; ``path`` names the open sections around it."""
+    """A text between block boundaries; ``path`` names the open sections around it.
+
+    ``doubtful`` texts are in an article whose own name, or one around it, marks boilerplate.
+    """
 
     path: str
     text: str
     main: bool
+    doubtful: bool
 
 
 class _Open(NamedTuple):
+    """An open element; ``boilerplate`` by an element's kind, ``marked`` by a name."""
+
     name: str
     path: str
     main: bool
     boilerplate: bool
+    marked: bool
+    doubtful: bool
+
+
+def _marks_boilerplate(name: str, in_main: bool) -> bool:
+    """Whether all words of a class, id or role say so; a header in the article holds its headline."""
+    words = set(_WORDS.findall(name)) - PLACE_WORDS
+    return bool(words) and words <= BOILERPLATE_WORDS and not (in_main and words == {"header"})
 
 
 def _opened(name: str, attributes: str, parent: _Open) -> _Open:
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if attributes else ""
-    marked = name not in ("html", "body") and not BOILERPLATE_WORDS.isdisjoint(_WORDS.findall(names))
     inner_heading = name == "header" and parent.main
+    marked = parent.marked or (name not in ("html", "body") and not inner_heading
+                               and any(_marks_boilerplate(n, parent.main) for n in names.split()))
+    doubtful = parent.doubtful
+    if name in MAIN and not parent.main:
+        marked, doubtful = False, marked
+    elif name == "h1" and parent.main:
+        marked = False
     return _Open(name, f"{parent.path}/{name}{'.' + names if names else ''}", parent.main or name in MAIN,
-                 parent.boilerplate or marked or (name in BOILERPLATE and not inner_heading))
+                 parent.boilerplate or (name in BOILERPLATE and not inner_heading), marked, doubtful)
 
 
 def page_blocks(source: str | None) -> list[Block]:
     """Non-empty texts of a page outside boilerplate, in order, white space made single spaces.
 
     End tags close what they can, start tags of blocks end an open paragraph, and a comment,
-    tag or script that never ends reaches to the end of the page.
+    tag or script that never ends reaches to the end of the page. An article that a name marks
+    as boilerplate is left out only if the page has another one.
     """
     source = source or ""
-    stack = [_Open("", "", False, False)]
+    stack = [_Open("", "", False, False, False, False)]
     blocks: list[Block] = []
     texts: list[str] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(texts)).split())
         texts.clear()
-        if text and not stack[-1].boilerplate:
-            blocks.append(Block(stack[-1].path, text, stack[-1].main))
+        around = stack[-1]
+        if text and not around.boilerplate and not around.marked:
+            blocks.append(Block(around.path, text, around.main, around.doubtful))
 
     at = 0
     while at < len(source):
@@ -120,7 +144,8 @@ def page_blocks(source: str | None) -> list[Block]:
         elif name not in EMPTY:
             stack.append(_opened(name, tag[3], stack[-1]))
     end_block()
-    return blocks
+    certain = any(b.main and not b.doubtful for b in blocks)
+    return [b for b in blocks if not (certain and b.doubtful)]
 
 
 def _token(*parts: str) -> int:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from stayscope.llm import byte_bpe, packing, token_files
 from stayscope.llm.chat import chat_digests, format_chats, formatted_text, read_turns
 from stayscope.llm.encoding import read_definition
-from stayscope.llm.html_text import extract_text
+from stayscope.llm.html_text import extract_text, page_blocks
 from stayscope.llm.line_dedup import drop_common_lines
 from stayscope.llm.neighbours import nearest_neighbours
 from stayscope.llm.quality_model import fit_quality_model, keep_predicted_good, score_quality
@@ -211,3 +211,18 @@ def test_main_text_of_pages(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(got[i] == f"Head {i}\nOne & two {i}\nThree {i}" for i in range(12))
     assert (got[100], got[101], got[102]) == ("", "", "a < b c")
+
+
+@pytest.mark.parametrize("page,texts", [
+    ("<div class='content has-sidebar'><h1>Head</h1><p>Text</div>", ["Head", "Text"]),
+    ("<article class='post comments-open'><header class='entry-header'><h1>Head</h1></header>Text</article>", ["Head", "Text"]),
+    ("<div class='page sidebar'><main><div class='banner'><h1>Head</h1>Buy</div>Text</main></div>", ["Head", "Text"]),
+    ("<article class='social'><div class=header><h2>Head</h2></div>Text<div class=related><h2>More</h2></div></article>",
+     ["Head", "Text"]),
+    ("<main>Text<div id=comments><article class='comment-body'>Nice</article></div></main>", ["Text"]),
+    ("<article>Text</article><div class=comments><article>Nice</article></div>", ["Text"]),
+    ("<div id='cookie-banner'>We use cookies</div><div class='ad-300'>Buy</div><ul class='main-menu'><li>Home</ul>Text", ["Text"]),
+])
+def test_names_mark_boilerplate_but_never_the_article(page, texts):
+    # Made-up pages.
+    assert [b.text for b in page_blocks(page)] == texts
