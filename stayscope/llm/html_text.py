@@ -1,10 +1,13 @@
 """Main text of web pages by template deduction (after EXALG; Arasu and Garcia-Molina, 2003).
 
-Pages of one host are made from templates. A token of a page is an element, known by its path
-of sections, or a text inside one. Tokens with the same occurrence vector over all pages of
-the host (how often on which page) form an equivalence class. Where the class of an element
-also holds its text, the text never varies: both are template, and what remains are slots that
-hold data. Element names and classes tell slots of the article from menus, adverts and the like.
+Pages of one host are made from templates. A token of a page is the page itself, an element,
+known by its path and names, or a text, known by its path. Tokens with the same occurrence vector
+over all pages of the host (how often on which page) form an equivalence class. A text in the
+class of anything around it never varies there and is template: a menu or notice that every page
+has once is in the class of the page. Classes of elements that are on some pages only, or several
+times on one, nest in the slots of those around them, and their fixed texts are template too.
+What remains is data. Element names and classes tell slots of the article from menus, adverts
+and the like.
 """
 
 from __future__ import annotations
@@ -53,32 +56,42 @@ _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)
                   re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORDS = re.compile(r"[^\W\d_]{2,}")
+_DIGIT = re.compile(r"\d")
 _HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 
 class Block(NamedTuple):
-    """A text between block boundaries; ``path`` names the open sections around it.
+    """A text between block boundaries and the innermost element around it.
 
     ``doubtful`` texts are in an article whose own name, or one around it, marks boilerplate.
     """
 
-    path: str
     text: str
+    around: _Open
     main: bool
     doubtful: bool
 
 
 class _Open(NamedTuple):
-    """An open element; ``boilerplate`` by an element's kind, ``marked`` by a name."""
+    """An open element; ``boilerplate`` by an element's kind, ``marked`` by a name.
+
+    ``path`` stands for the kinds of elements down to this one, ``token`` for that and its names.
+    """
 
     name: str
-    path: str
+    path: int
+    token: int
+    outer: _Open | None
     main: bool
     boilerplate: bool
     marked: bool
     doubtful: bool
 
 
+def _token(*parts: str) -> int:
+    return xxhash.xxh64_intdigest("\n".join(parts).encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
 def _marks_boilerplate(name: str, in_main: bool) -> bool:
     """Whether all words of a class, id or role say so; a header in the article holds its headline."""
     words = set(_WORDS.findall(name)) - PLACE_WORDS
@@ -95,7 +108,12 @@ def _opened(name: str, attributes: str, parent: _Open) -> _Open:
         marked, doubtful = False, marked
     elif name == "h1" and parent.main:
         marked = False
-    return _Open(name, f"{parent.path}/{name}{'.' + names if names else ''}", parent.main or name in MAIN,
+    path, token = parent.path, parent.token
+    if name not in ("html", "body"):
+        path = _token(str(parent.path), name)
+        # Names with digits often number the page or the item.
+        token = _token(str(path), "element", *(n for n in names.split() if not _DIGIT.search(n)))
+    return _Open(name, path, token, parent, parent.main or name in MAIN,
                  parent.boilerplate or (name in BOILERPLATE and not inner_heading), marked, doubtful)
 
 
@@ -107,7 +125,7 @@ def page_blocks(source: str | None) -> list[Block]:
     as boilerplate is left out only if the page has another one.
     """
     source = source or ""
-    stack = [_Open("", "", False, False, False, False)]
+    stack = [_Open("", 0, 0, None, False, False, False, False)]
     blocks: list[Block] = []
     texts: list[str] = []
 
@@ -116,7 +134,7 @@ def page_blocks(source: str | None) -> list[Block]:
         texts.clear()
         around = stack[-1]
         if text and not around.boilerplate and not around.marked:
-            blocks.append(Block(around.path, text, around.main, around.doubtful))
+            blocks.append(Block(text, around, around.main, around.doubtful))
 
     at = 0
     while at < len(source):
@@ -148,42 +166,64 @@ def page_blocks(source: str | None) -> list[Block]:
     return [b for b in blocks if not (certain and b.doubtful)]
 
 
-def _token(*parts: str) -> int:
-    return xxhash.xxh64_intdigest("\n".join(parts).encode("utf-8", "surrogatepass")) - (1 << 63)
+def _text_token(block: Block) -> int:
+    return _token(str(block.around.path), "text", block.text)
+
+
+def _elements(blocks: list[Block]) -> Counter[int]:
+    """How many elements of each token hold any of ``blocks``; the page itself is token 0."""
+    seen, counts = set(), Counter({0: 1} if blocks else {})
+    for block in blocks:
+        at = block.around
+        while at.outer and id(at) not in seen:
+            seen.add(id(at))
+            counts[at.token] += at.token != at.outer.token
+            at = at.outer
+    return counts
 
 
 def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Element and text tokens of each page with their counts; ``text`` is null for elements."""
+    """Element and text tokens of each page with their counts."""
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS_AT_ONCE):
             chunk, rows = batch.slice(at, ROWS_AT_ONCE), []
             for page, host, source in zip(*(chunk.column(c).to_pylist() for c in ("page_id", "host", "html")), strict=True):
                 blocks = page_blocks(source)
                 content = _token(*(b.text for b in blocks))
-                paths = Counter(b.path for b in blocks)
-                texts = Counter((b.path, b.text) for b in blocks)
-                rows += [(page, host, content, _token(p), None, n) for p, n in paths.items()]
-                rows += [(page, host, content, _token(p), _token(p, t), n) for (p, t), n in texts.items()]
+                rows += [(page, host, content, t, False, n) for t, n in _elements(blocks).items() if n]
+                rows += [(page, host, content, t, True, n) for t, n in Counter(map(_text_token, blocks)).items()]
             columns = list(zip(*rows, strict=True)) or [()] * 6
+            kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), *[pa.int64()] * 4), strict=True)],
-                names=["page_id", "host", "content", "element", "text", "n"])
+                [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
+                names=["page_id", "host", "content", "token", "is_text", "n"])
 
 
-def template_texts(tokens: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """(host, element, text) of texts in the same equivalence class as the element around them.
+def template_classes(tokens: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """(host, token, vector) of all tokens in equivalence classes that hold texts and elements.
 
     The occurrence vector of a token is summed up as one number, an XOR of hashes of (page,
     count), so hosts of any size are grouped by partial aggregation. Copies of one page count
     as one: they cannot show that a text is template.
     """
-    classes = tokens.groupBy("host", "element", "text").agg(
+    often = stored(tokens.groupBy("host", "token", "is_text").agg(
         F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"), F.count("*").alias("pages"),
-        F.approx_count_distinct("content").alias("contents"))
-    often = classes.where((F.col("pages") >= min_pages) & (F.col("contents") >= min_pages))
-    elements = often.where("text is null").drop("text", "contents")
-    return often.where("text is not null").drop("contents").join(
-        elements, ["host", "element", "vector", "pages"]).select("host", "element", "text")
+        F.approx_count_distinct("content").alias("contents")).where(
+        (F.col("pages") >= min_pages) & (F.col("contents") >= min_pages)).drop("contents"), "page-classes")
+    mixed = often.groupBy("host", "vector", "pages").agg(
+        F.bool_or("is_text").alias("texts"), F.bool_and("is_text").alias("only_texts")).where("texts and not only_texts")
+    return often.join(mixed, ["host", "vector", "pages"]).select("host", "token", "vector")
+
+
+def _is_template(block: Block, classes: dict[int, int]) -> bool:
+    """Whether the text is in the class of the page or of an element around it."""
+    vector = classes.get(_text_token(block))
+    if vector is None:
+        return False
+    at: _Open | None = block.around
+    while at and classes.get(at.token) != vector:
+        at = at.outer
+    return at is not None
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,8 +231,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, ROWS_AT_ONCE):
             chunk, texts = batch.slice(at, ROWS_AT_ONCE), []
             for source, template in zip(chunk.column("html").to_pylist(), chunk.column("template").to_pylist(), strict=True):
-                blocks, known = page_blocks(source), frozenset(template or ())
-                data = [b for b in blocks if not known or _token(b.path, b.text) not in known]
+                classes = {t["token"]: t["vector"] for t in template or ()}
+                data = [b for b in page_blocks(source) if not classes or not _is_template(b, classes)]
                 article = [b for b in data if b.main]
                 texts.append("\n".join(b.text for b in article or data))
             yield pa.RecordBatch.from_arrays(
@@ -213,10 +253,10 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
     tokens = stored(rows.withColumn("host", host).where("host <> '' and page_id is not null").select(
         "page_id", "host", "html").mapInArrow(
-        _page_tokens, "page_id long, host string, content long, element long, text long, n long"), "page-tokens")
-    found = template_texts(tokens, min_pages)
-    slots = stored(tokens.where("text is not null").join(found, ["host", "element", "text"]).groupBy("page_id").agg(
-        F.collect_set("text").alias("template")), "page-templates")
-    joined = rows.join(slots, "page_id", "left").select("page_id", "url", "html", "template")
+        _page_tokens, "page_id long, host string, content long, token long, is_text boolean, n long"), "page-tokens")
+    found = template_classes(tokens, min_pages)
+    templates = stored(tokens.join(found, ["host", "token"]).groupBy("page_id").agg(
+        F.collect_set(F.struct("token", "vector")).alias("template")), "page-templates")
+    joined = rows.join(templates, "page_id", "left").select("page_id", "url", "html", "template")
     return joined.mapInArrow(_extract, "page_id long, url string, text string").withColumn(
         "n_chars", F.length("text").cast("long"))

@@ -226,3 +226,19 @@ def test_main_text_of_pages(spark):
 def test_names_mark_boilerplate_but_never_the_article(page, texts):
     # Made-up pages.
     assert [b.text for b in page_blocks(page)] == texts
+
+
+def test_fixed_texts_of_a_host_are_template(spark):
+    # Made-up pages: no name gives the menu, the notice or the optional offer away.
+    def page(i: int) -> str:
+        menu = "".join(f"<li{' class=here' if i % 3 == k else ''}>{t}" for k, t in enumerate(("Home", "About", "Help")))
+        offer = "<div class=extra><p>Join us<p>Only today</div>" if i % 2 else ""
+        teasers = "".join(f"<div class=item><p>Item {i} {k}</p><p>Read on</p></div>" for k in range(i % 4))
+        return (f"<body class='p-{i}'><ul class=links>{menu}</ul><div id=post-{i}><p>First {i}<p>All rights reserved"
+                f"<p>{'Even' if i % 2 == 0 else 'Odd'} last</div>{offer}{teasers}")
+
+    rows = [(i, "https://host.example/a", page(i)) for i in range(40)]
+    got = {r["page_id"]: r["text"].split("\n") for r in extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: [f"First {i}", "Even last" if i % 2 == 0 else "Odd last", *(f"Item {i} {k}" for k in range(i % 4))]
+                   for i in range(40)}
