@@ -76,6 +76,7 @@ class _Open(NamedTuple):
     """An open element; ``boilerplate`` by an element's kind, ``marked`` by a name.
 
     ``path`` stands for the kinds of elements down to this one, ``token`` for that and its names.
+    Inline elements are only kept if they hold boilerplate; ``inline`` counts them since the last block.
     """
 
     name: str
@@ -86,6 +87,7 @@ class _Open(NamedTuple):
     boilerplate: bool
     marked: bool
     doubtful: bool
+    inline: int = 0
 
 
 def _token(*parts: str) -> int:
@@ -132,14 +134,16 @@ def page_blocks(source: str | None) -> list[Block]:
     def end_block() -> None:
         text = " ".join(html.unescape("".join(texts)).split())
         texts.clear()
-        around = stack[-1]
+        around = stack[-1 - stack[-1].inline]
         if text and not around.boilerplate and not around.marked:
             blocks.append(Block(text, around, around.main, around.doubtful))
 
     at = 0
     while at < len(source):
         tag = _TAG.search(source, at)
-        texts.append(source[at:tag.start() if tag else len(source)])
+        top = stack[-1]
+        if not top.inline:
+            texts.append(source[at:tag.start() if tag else len(source)])
         if not tag:
             break
         at = tag.end()
@@ -147,6 +151,16 @@ def page_blocks(source: str | None) -> list[Block]:
         if name == "br":
             texts.append(" ")
         if name not in BLOCKS:
+            if tag[1]:
+                first = len(stack) - top.inline
+                depth = next((i for i in range(len(stack) - 1, first - 1, -1) if stack[i].name == name), 0)
+                if depth:
+                    del stack[depth:]
+            elif name and name not in EMPTY and (top.inline or not (top.boilerplate or top.marked)) and (
+                    top.inline or tag[3] or name in BOILERPLATE):
+                inner = _opened(name, tag[3], top)
+                if inner.boilerplate or inner.marked:
+                    stack.append(inner._replace(inline=top.inline + 1))
             continue
         end_block()
         if tag[1]:
@@ -154,8 +168,9 @@ def page_blocks(source: str | None) -> list[Block]:
             if depth:
                 del stack[depth:]
             continue
-        if stack[-1].name == "p":
-            stack.pop()
+        first = len(stack) - top.inline
+        if stack[first - 1].name == "p" and all(o.name != "button" for o in stack[first:]):
+            del stack[first - 1:]
         if name in SILENT:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.IGNORECASE).search(source, at)
             at = end.end() if end else len(source)

@@ -222,6 +222,8 @@ def test_main_text_of_pages(spark):
     ("<main>Text<div id=comments><article class='comment-body'>Nice</article></div></main>", ["Text"]),
     ("<article>Text</article><div class=comments><article>Nice</article></div>", ["Text"]),
     ("<div id='cookie-banner'>We use cookies</div><div class='ad-300'>Buy</div><ul class='main-menu'><li>Home</ul>Text", ["Text"]),
+    ("<p>One <span class='ad'>Buy <span>now</span> here</span>two <button>Copy</button>three", ["One two three"]),
+    ("<p>One <button><p>Copy</p></button>two<p>Three <span class=ad>Buy<p>Four", ["One", "two", "Three", "Four"]),
 ])
 def test_names_mark_boilerplate_but_never_the_article(page, texts):
     # Made-up pages.
