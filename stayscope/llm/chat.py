@@ -2,8 +2,8 @@
 
 Sources store conversations as prompt and response, as instruction, input and output, or as
 lists of messages. The nested field paths that a record fills are hashed, and the fingerprint
-selects a declarative mapping to canonical turns (role, text). Everything is a column
-expression: no Python runs on the rows.
+selects a declarative mapping to canonical turns (role, text): the first layout whose fields are
+all filled. Everything is a column expression: no Python runs on the rows.
 
 A formatted turn is ``<|im_start|>role<|im_sep|>text<|im_end|>``. Inside roles and texts every
 ``<|`` gets a backslash after the ``<`` (and every ``<\\|`` one more), so a text that quotes the
@@ -13,6 +13,7 @@ markers cannot end its turn, and reading takes the backslash out again.
 from __future__ import annotations
 
 import hashlib
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,16 @@ def _pair(first: str, second: str) -> str:
             f"named_struct('role', 'assistant', 'text', {second}))")
 
 
+_QUESTIONS = (
+    (("input", "instruction"), "concat(instruction, '\\n\\n', input)"),
+    (("instruction",), "instruction"),
+    (("input", "prompt"), "concat(prompt, '\\n\\n', input)"),
+    (("prompt",), "prompt"),
+    (("input",), "input"),
+)
+_ANSWERS = ("response", "output", "completion")
+
+#: In order of preference: lists hold whole conversations, and more fields more of the text.
 LAYOUTS = (
     Layout(("turns[].role", "turns[].text"),
            "transform(turns, t -> named_struct('role', t.role, 'text', t.text))"),
@@ -43,11 +54,7 @@ LAYOUTS = (
     Layout(("conversations[].from", "conversations[].value"),
            "transform(conversations, c -> named_struct('role', CASE c.from WHEN 'human' THEN 'user' "
            "WHEN 'gpt' THEN 'assistant' ELSE c.from END, 'text', c.value))"),
-    Layout(("prompt", "response"), _pair("prompt", "response")),
-    Layout(("completion", "prompt"), _pair("prompt", "completion")),
-    Layout(("instruction", "output"), _pair("instruction", "output")),
-    Layout(("input", "instruction", "output"),
-           _pair("concat(instruction, '\\n\\n', input)", "output")),
+    *(Layout((*fields, answer), _pair(question, answer)) for fields, question in _QUESTIONS for answer in _ANSWERS),
 )
 
 
@@ -65,28 +72,50 @@ def fingerprint(paths: tuple[str, ...]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-def canonical_turns(records: DataFrame) -> Column:
-    """Array of (role, text) by the layout of each record; empty where no layout fits.
+def _is_filled(field: T.StructField) -> Column:
+    """Not null and no empty list."""
+    column = F.col(f"`{field.name}`")
+    return F.coalesce(F.size(column) > 0, F.lit(False)) if isinstance(field.dataType, T.ArrayType) else column.isNotNull()
+
+
+def canonical_turns(records: DataFrame, id_col: str = "conv_id") -> Column:
+    """Array of (role, text) by the layout of each record.
 
-    Only fields that some layout names count, and only those that the record fills, so one
-    table may mix layouts. Fields of other names or types are ignored.
+    Only fields that the record fills count, so one table may mix layouts; if several fit, the
+    first of ``LAYOUTS`` is taken. A text in ``system`` comes first as a turn of its own, unless
+    the turns hold it already. The result is null where a record fills fields but no layout
+    fits, and empty where it fills none.
     """
-    tops = {path.split("[]")[0] for layout in LAYOUTS for path in layout.paths}
-    filled, known = [], set()
-    for field in sorted((f for f in records.schema.fields if f.name in tops), key=lambda f: f.name):
-        paths = [p for p in field_paths(field.dataType, field.name)
-                 if any(p in layout.paths for layout in LAYOUTS)]
-        known.update(paths)
-        if paths:
-            filled.append(F.when(F.col(field.name).isNotNull(), F.lit("\n".join(paths))))
-    turns = F.array().cast("array<struct<role:string,text:string>>")
-    if not filled:
-        return turns
-    found = F.sha2(F.concat_ws("\n", *filled), 256)
-    for layout in LAYOUTS:
-        if known.issuperset(layout.paths):
-            turns = F.when(found == fingerprint(layout.paths), F.expr(layout.turns)).otherwise(turns)
-    return turns
+    known = {path for layout in LAYOUTS for path in layout.paths}
+    fields = sorted((f for f in records.schema.fields if f.name != id_col), key=lambda f: f.name)
+    paths = {f.name: [p for p in field_paths(f.dataType, f.name) if p in known] for f in fields}
+    useful = [f for f in fields if paths[f.name]]
+    turns = F.lit(None).cast("array<struct<role:string,text:string>>")
+    choices: dict[str, int] = {}
+    for count in range(1, len(useful) + 1):
+        for some in combinations(useful, count):
+            filled = tuple(p for f in some for p in paths[f.name])
+            fitting = next((i for i, layout in enumerate(LAYOUTS) if set(layout.paths) <= set(filled)), None)
+            if fitting is not None:
+                choices[fingerprint(filled)] = fitting
+    if choices:
+        found = F.sha2(F.concat_ws("\n", *(F.when(_is_filled(f), F.lit("\n".join(paths[f.name]))) for f in useful)), 256)
+        chosen = F.try_element_at(F.create_map(*(F.lit(x) for pair in choices.items() for x in pair)), found)
+        for i in sorted(set(choices.values())):
+            turns = F.when(chosen == i, F.expr(LAYOUTS[i].turns)).otherwise(turns)
+    if any(f.name == "system" and isinstance(f.dataType, T.StringType) for f in fields):
+        system = F.struct(F.lit("system").alias("role"), F.col("system").alias("text"))
+        held = F.exists(turns, lambda t: t["role"].eqNullSafe("system") & t["text"].eqNullSafe(F.col("system")))
+        turns = F.when((F.col("system") != "") & ~held, F.concat(F.array(system), turns)).otherwise(turns)
+    nothing = F.lit(True)
+    for field in fields:
+        nothing = nothing & ~_is_filled(field)
+    return F.when(nothing, F.array().cast("array<struct<role:string,text:string>>")).otherwise(turns)
+
+
+def records_without_layout(records: DataFrame, id_col: str = "conv_id") -> DataFrame:
+    """The rows of ``records`` that fill fields but fit no layout, all columns unchanged."""
+    return records.where(canonical_turns(records, id_col).isNull())
 
 
 def gather_turns(rows: DataFrame) -> DataFrame:
@@ -111,7 +140,8 @@ def format_chats(records: DataFrame, id_col: str = "conv_id") -> DataFrame:
     """(conv_id, segments): the formatted text in pieces, each with its place in the loss mask.
 
     The pieces (text, loss) joined are the training text; ``loss`` is true for texts of the
-    assistant alone. A null role or text is empty. A record without turns has no pieces.
+    assistant alone. A null role or text is empty. A record that fills no field has no pieces;
+    where no layout fits, ``segments`` is null (see ``records_without_layout``).
     """
     def pieces(turn: Column) -> Column:
         role, text = F.coalesce(turn["role"], F.lit("")), F.coalesce(turn["text"], F.lit(""))
@@ -120,7 +150,7 @@ def format_chats(records: DataFrame, id_col: str = "conv_id") -> DataFrame:
                        F.struct(escaped(text).alias("text"), (role == LEARNED_ROLE).alias("loss")),
                        F.struct(F.lit(END).alias("text"), F.lit(False).alias("loss")))
 
-    turns = records.select(F.col(id_col).alias("conv_id"), canonical_turns(records).alias("turns"))
+    turns = records.select(F.col(id_col).alias("conv_id"), canonical_turns(records, id_col).alias("turns"))
     return turns.select("conv_id", F.flatten(F.transform("turns", pieces)).alias("segments"))
 
 

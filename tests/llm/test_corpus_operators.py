@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from stayscope.llm import byte_bpe, packing, token_files
-from stayscope.llm.chat import chat_digests, format_chats, formatted_text, read_turns
+from stayscope.llm.chat import chat_digests, format_chats, formatted_text, read_turns, records_without_layout
 from stayscope.llm.encoding import read_definition
 from stayscope.llm.html_text import extract_text, page_blocks
 from stayscope.llm.line_dedup import drop_common_lines
@@ -244,3 +244,26 @@ def test_fixed_texts_of_a_host_are_template(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: [f"First {i}", "Even last" if i % 2 == 0 else "Odd last", *(f"Item {i} {k}" for k in range(i % 4))]
                    for i in range(40)}
+
+
+def test_chat_layouts_by_preference(spark):
+    # Made-up records.
+    names = ("system", "prompt", "instruction", "input", "response", "output", "messages")
+    said = [("user", "Hi"), ("assistant", "Yes"), ("user", "More")]
+    cases = [
+        ({"instruction": "Do", "response": "Done"}, [("user", "Do"), ("assistant", "Done")]),
+        ({"instruction": "Do", "input": "it", "response": "Done"}, [("user", "Do\n\nit"), ("assistant", "Done")]),
+        ({"prompt": "Hi", "messages": said}, said),
+        ({"prompt": "Hi", "response": "Yes", "messages": []}, [("user", "Hi"), ("assistant", "Yes")]),
+        ({"system": "Be kind", "prompt": "Hi", "response": "Yes"}, [("system", "Be kind"), ("user", "Hi"), ("assistant", "Yes")]),
+        ({"system": "Be kind", "messages": [("system", "Be kind"), *said]}, [("system", "Be kind"), *said]),
+        ({"prompt": "Nobody answers"}, None),
+        ({"messages": []}, []),
+    ]
+    records = spark.createDataFrame(
+        [(i, *(r.get(n) for n in names)) for i, (r, _) in enumerate(cases)],
+        "conv_id long, " + ", ".join(f"{n} string" for n in names[:-1]) + ", messages array<struct<role:string,content:string>>")
+    read = format_chats(records).select("conv_id", read_turns(formatted_text()).alias("turns")).collect()
+    got = {r["conv_id"]: r["turns"] and [tuple(t) for t in r["turns"]] for r in read}
+    assert got == {i: turns for i, (_, turns) in enumerate(cases)}
+    assert [r["conv_id"] for r in records_without_layout(records).collect()] == [6]
