@@ -28,6 +28,8 @@ from stayscope.session import ship_package
 
 #: A host's text is template only if it is the same on at least so many different pages.
 MIN_PAGES = 10
+#: On smaller hosts, so many texts that all pages have alike are template from so many pages on.
+CLEAR_TEXTS, CLEAR_PAGES = 3, 4
 ROWS_AT_ONCE = 256
 
 #: Elements whose content is no text of the page.
@@ -215,7 +217,10 @@ def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def template_classes(tokens: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """(host, token, vector) of all tokens in equivalence classes that hold texts and elements.
+    """(host, token, vector, clear) of all tokens in equivalence classes that hold texts and elements.
+
+    ``clear`` is false for classes on fewer than ``min_pages`` pages. These count only if they are
+    on all pages of the host and hold several texts.
 
     The occurrence vector of a token is summed up as one number, an XOR of hashes of (page,
     count), so hosts of any size are grouped by partial aggregation. Copies of one page count
@@ -224,10 +229,13 @@ def template_classes(tokens: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame
     often = stored(tokens.groupBy("host", "token", "is_text").agg(
         F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"), F.count("*").alias("pages"),
         F.approx_count_distinct("content").alias("contents")).where(
-        (F.col("pages") >= min_pages) & (F.col("contents") >= min_pages)).drop("contents"), "page-classes")
+        F.least("pages", "contents") >= min(min_pages, CLEAR_PAGES)), "page-classes")
     mixed = often.groupBy("host", "vector", "pages").agg(
-        F.bool_or("is_text").alias("texts"), F.bool_and("is_text").alias("only_texts")).where("texts and not only_texts")
-    return often.join(mixed, ["host", "vector", "pages"]).select("host", "token", "vector")
+        F.count_if("is_text").alias("texts"), F.bool_and("is_text").alias("only_texts"),
+        F.bool_or(F.col("token") == 0).alias("everywhere"),
+        (F.least("pages", F.min("contents")) >= min_pages).alias("clear")).where(
+        (F.col("texts") > 0) & ~F.col("only_texts") & (F.col("clear") | (F.col("everywhere") & (F.col("texts") >= CLEAR_TEXTS))))
+    return often.join(mixed, ["host", "vector", "pages"]).select("host", "token", "vector", "clear")
 
 
 def _is_template(block: Block, classes: dict[int, int]) -> bool:
@@ -241,13 +249,27 @@ def _is_template(block: Block, classes: dict[int, int]) -> bool:
     return at is not None
 
 
+def _without_template(blocks: list[Block], template: list[dict]) -> list[Block]:
+    """``blocks`` that are data.
+
+    On few pages, edited copies of one article look like a template. There it is taken for one
+    only where it is the smaller part of the page's text.
+    """
+    for clear in (True, False):
+        classes = {t["token"]: t["vector"] for t in template if t["clear"] == clear}
+        if classes:
+            data = [b for b in blocks if not _is_template(b, classes)]
+            if clear or 2 * sum(len(b.text) for b in data) > sum(len(b.text) for b in blocks):
+                blocks = data
+    return blocks
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS_AT_ONCE):
             chunk, texts = batch.slice(at, ROWS_AT_ONCE), []
             for source, template in zip(chunk.column("html").to_pylist(), chunk.column("template").to_pylist(), strict=True):
-                classes = {t["token"]: t["vector"] for t in template or ()}
-                data = [b for b in page_blocks(source) if not classes or not _is_template(b, classes)]
+                data = _without_template(page_blocks(source), template or [])
                 article = [b for b in data if b.main]
                 texts.append("\n".join(b.text for b in article or data))
             yield pa.RecordBatch.from_arrays(
@@ -271,7 +293,7 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
         _page_tokens, "page_id long, host string, content long, token long, is_text boolean, n long"), "page-tokens")
     found = template_classes(tokens, min_pages)
     templates = stored(tokens.join(found, ["host", "token"]).groupBy("page_id").agg(
-        F.collect_set(F.struct("token", "vector")).alias("template")), "page-templates")
+        F.collect_set(F.struct("token", "vector", "clear")).alias("template")), "page-templates")
     joined = rows.join(templates, "page_id", "left").select("page_id", "url", "html", "template")
     return joined.mapInArrow(_extract, "page_id long, url string, text string").withColumn(
         "n_chars", F.length("text").cast("long"))

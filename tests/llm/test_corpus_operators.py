@@ -267,3 +267,14 @@ def test_chat_layouts_by_preference(spark):
     got = {r["conv_id"]: r["turns"] and [tuple(t) for t in r["turns"]] for r in read}
     assert got == {i: turns for i, (_, turns) in enumerate(cases)}
     assert [r["conv_id"] for r in records_without_layout(records).collect()] == [6]
+
+
+def test_small_hosts_have_templates_too(spark):
+    # Made-up pages: a host with a fixed menu, and one with edited copies of a single article.
+    menu = "<ul><li>Home<li>About<li>Help</ul>"
+    rows = [(i, "https://small.example/a", f"{menu}<p>{prose(i, 30)}") for i in range(5)]
+    copied = "\n".join(prose(k, 30) for k in range(4))
+    rows += [(10 + i, "https://copies.example/a", "<p>" + copied.replace("\n", "<p>") + f"<p>Seen {i}") for i in range(5)]
+    got = {r["page_id"]: r["text"] for r in extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: prose(i, 30) for i in range(5)} | {10 + i: f"{copied}\nSeen {i}" for i in range(5)}
