@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayscope.llm import byte_bpe, html_text, packing, token_files
@@ -17,7 +17,9 @@ from stayscope.llm.line_dedup import drop_common_lines
 from stayscope.llm.neighbours import nearest_neighbours
 from stayscope.llm.quality_model import fit_quality_model, held_out, score_quality
 from stayscope.llm.quality_rules import judge_quality
+from stayscope.llm.secret_scan import BASE_RULES, find_secrets, listed_spans
 from stayscope.llm.simhash import simhash_groups
+from stayscope.llm.whitening import whiten_embeddings
 from stayscope.session import fresh_folder
 from stayscope.sources.tables import load_table
 
@@ -87,3 +89,26 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_text(load_table(spark, data_dir, "pages"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets of each basic kind every document holds, and where all secrets lie."""
+    found = find_secrets(load_table(spark, data_dir, "documents"))
+    kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*wanted))
+
+    return found.select(
+        "doc_id", *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed_spans(of_kinds(*kinds)).cast("binary"), 256).alias("base_sha256"),
+        listed_spans(F.col("secrets")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's value on each whitened component, one row per component."""
+    white = whiten_embeddings(load_table(spark, data_dir, "embeddings"))
+    values = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value")
+    return white.select("vec_id", "n", "deviation", "identity_error", values).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", F.col("value.whitened"),
+        F.col("value.explained"), "identity_error")
