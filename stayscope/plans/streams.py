@@ -9,11 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayscope.operators import feed
-from stayscope.plans.common import table
+from stayscope.operators import feed, langid
+from stayscope.operators.routing import route_sentiment
+from stayscope.plans.common import RUN_TS, table
 from stayscope.session import fresh_folder
 from stayscope.sources.tables import table_path
+from stayscope.sources.warehouse import Warehouse
 from stayscope.streaming import feed_jobs as fj
+from stayscope.streaming import live_dashboard as live
+
+#: The namespace under which SQL finds the relations that the live dashboard keeps.
+LIVE_NAMESPACE = "live_hotel_analytics"
 
 
 def _paths(spark: SparkSession, purpose: str) -> fj.FeedPaths:
@@ -65,3 +71,15 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     fj.run_dead_letter(spark, table_path(data_dir, "review_feed"),
                        table(spark, data_dir, "hotel_sheet"), paths)
     return fj.dead_letters(spark, paths)
+
+
+def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hotel dashboard after all changes of the streamed feed, scored and published per micro-batch."""
+    root = fresh_folder(spark, "live-dashboard")
+    live.start(Warehouse(spark, root), *[table(spark, data_dir, name) for name in (
+        "hotel_sheet", "review_sheet", "review_scores", "photo_rows")], RUN_TS)
+    model, lexicon = langid.train(table(spark, data_dir, "lang_samples")), table(spark, data_dir, "en_lexicon")
+    live.run_live_dashboard(spark, table_path(data_dir, "review_feed"), root,
+                            lambda reviews: route_sentiment(reviews, lexicon, model))
+    Warehouse(spark, root).register(LIVE_NAMESPACE)
+    return spark.table(f"{LIVE_NAMESPACE}.{live.DASHBOARD}")

@@ -84,7 +84,7 @@ def _write_batch(path: str):
     return write
 
 
-def _run(query_builder, available_now: bool, max_batches: int | None):
+def run_query(query_builder, available_now: bool, max_batches: int | None):
     query = query_builder.trigger(availableNow=True).start() if available_now else \
         query_builder.trigger(processingTime="0 seconds").start()
     if max_batches is None:
@@ -104,7 +104,7 @@ def run_winners(spark: SparkSession, source: str, paths: FeedPaths,
     builder = (winners.writeStream.outputMode("update")
                .option("checkpointLocation", f"{paths.checkpoint}/winners")
                .foreachBatch(_write_batch(paths.changes)))
-    _run(builder, max_batches is None, max_batches)
+    run_query(builder, max_batches is None, max_batches)
 
 
 def run_merge(spark: SparkSession, source: str, paths: FeedPaths, base: DataFrame, merge,
@@ -125,7 +125,7 @@ def run_merge(spark: SparkSession, source: str, paths: FeedPaths, base: DataFram
     winners = read_feed(spark, source, files_per_batch).groupBy("review_id").agg(feed.winner_struct())
     builder = (winners.writeStream.outputMode("update")
                .option("checkpointLocation", f"{paths.checkpoint}/merge").foreachBatch(write))
-    _run(builder, max_batches is None, max_batches)
+    run_query(builder, max_batches is None, max_batches)
 
 
 def merged_table(spark: SparkSession, paths: FeedPaths) -> DataFrame:
@@ -154,7 +154,7 @@ def run_hourly(spark: SparkSession, source: str, paths: FeedPaths,
     events = read_feed(spark, source, files_per_batch).dropDuplicates(["feed_id"])
     builder = (events.writeStream.outputMode("append")
                .option("checkpointLocation", f"{paths.checkpoint}/hourly").foreachBatch(write))
-    _run(builder, max_batches is None, max_batches)
+    run_query(builder, max_batches is None, max_batches)
 
 
 def run_events(spark: SparkSession, source: str, paths: FeedPaths,
@@ -164,7 +164,7 @@ def run_events(spark: SparkSession, source: str, paths: FeedPaths,
     builder = (events.writeStream.outputMode("append")
                .option("checkpointLocation", f"{paths.checkpoint}/events")
                .foreachBatch(_write_batch(paths.events)))
-    _run(builder, max_batches is None, max_batches)
+    run_query(builder, max_batches is None, max_batches)
 
 
 def run_dead_letter(spark: SparkSession, source: str, hotel_sheet: DataFrame, paths: FeedPaths,
@@ -179,7 +179,7 @@ def run_dead_letter(spark: SparkSession, source: str, hotel_sheet: DataFrame, pa
     builder = (faulty.writeStream.outputMode("append")
                .option("checkpointLocation", f"{paths.checkpoint}/dead_letter")
                .foreachBatch(_write_batch(paths.dead_letter)))
-    _run(builder, max_batches is None, max_batches)
+    run_query(builder, max_batches is None, max_batches)
 
 
 def _read_log(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stayscope.functions import language_code, origin_label
 from stayscope.session import ship_package
-from stayscope.streaming.feed_jobs import FeedPaths, _run, read_feed
+from stayscope.streaming.feed_jobs import FeedPaths, read_feed, run_query
 
 
 class Tally(NamedTuple):
@@ -105,7 +105,7 @@ def _maintain(spark: SparkSession, source: str, paths: FeedPaths, tally: Tally,
     deltas = events.groupBy("review_id").applyInPandasWithState(
         _advance(len(keys), keys + sums), tally.schema, f"arrived_at timestamp, feed_id long, {tally.schema}",
         "append", GroupStateTimeout.NoTimeout)
-    _run(deltas.writeStream.outputMode("append")
+    run_query(deltas.writeStream.outputMode("append")
          .option("checkpointLocation", f"{paths.checkpoint}/{tally.name}").foreachBatch(fold),
          max_batches is None, max_batches)
 

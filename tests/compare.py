@@ -46,7 +46,7 @@ def _sort_key(row):
     return tuple((k, round(v, 4)) if k == 2 else (k, v) for k, v in row)
 
 
-def _same(a, b) -> bool:
+def same_value(a, b) -> bool:
     if a[0] != b[0]:
         return False
     if a[0] == 2:
@@ -75,5 +75,5 @@ def assert_matches(df, data_dir: str, name: str):
     want = rows_of_duck(duck(data_dir), reference_sql(name), columns)
     assert len(got) == len(want), f"{name}: {len(got)} rows, reference has {len(want)}"
     bad = [(g, w) for g, w in zip(got, want)
-           if len(g) != len(w) or not all(_same(x, y) for x, y in zip(g, w))]
+           if len(g) != len(w) or not all(same_value(x, y) for x, y in zip(g, w))]
     assert not bad, f"{name}: {len(bad)} differing rows, first {bad[:3]}"
