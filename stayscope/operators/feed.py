@@ -9,11 +9,14 @@ merge and every streaming result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions import language_code, origin_label
 from stayscope.operators.vi_sentiment import vi_sentiment
+from stayscope.session import stored
 
 WINNER_FIELDS = ["arrived_at", "feed_id", "deleted", "hotel_id", "rating", "language", "text"]
 
@@ -124,6 +127,33 @@ def hourly_arrivals(events: DataFrame) -> DataFrame:
                  F.count_distinct("review_id").alias("reviews")))
 
 
+def arrival_latency(events: DataFrame, share: float = 0.99) -> DataFrame:
+    """Per UTC hour of arrival, how late events come compared with the order of the feed.
+
+    An event is as late as the greatest arrival time up to it in feed order exceeds its own. That
+    maximum runs over the whole feed: events are sorted into ranges of feed ids, each range
+    starts from the maximum of those before it, and only one row per range meets in one place.
+    """
+    once = events.groupBy("feed_id").agg(F.min("arrived_at").alias("arrived_at"))
+    ranges = stored(once.repartitionByRange("feed_id").withColumn("range", F.spark_partition_id()), "feed-ranges")
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    tops = ranges.groupBy("range").agg(F.max("arrived_at").alias("top")).select(
+        "range", F.max("top").over(earlier).alias("top_before"))
+    up_to_it = Window.partitionBy("range").orderBy("feed_id")
+    greatest = F.greatest(F.max("arrived_at").over(up_to_it), "top_before")
+    late = ranges.join(F.broadcast(tops), "range").select(
+        F.window("arrived_at", "1 hour").start.alias("window_start"),
+        (F.unix_micros(greatest) - F.unix_micros("arrived_at")).alias("micros"))
+    # Events with equal lateness are one row from here on, and most are not late at all.
+    counts = late.groupBy("window_start", "micros").agg(F.count(F.lit(1)).alias("n"))
+    hour = Window.partitionBy("window_start")
+    reached = counts.withColumns({"not_later": F.sum("n").over(hour.orderBy("micros")), "events": F.sum("n").over(hour)})
+    enough = F.col("not_later") >= F.ceil(F.col("events") * F.lit(Decimal(str(share))))
+    return reached.groupBy("window_start").agg(
+        F.sum("n").alias("events"), F.coalesce(F.sum(F.when(F.col("micros") > 0, F.col("n"))), F.lit(0)).alias("late_events"),
+        (F.min(F.when(enough, F.col("micros"))) / 1e6).alias("p99_seconds"), (F.max("micros") / 1e6).alias("max_seconds"))
+
+
 def feed_faults(events: DataFrame, hotel_sheet: DataFrame) -> DataFrame:
     """Events (not deleted) with a missing hotel, an unknown hotel or a rating outside 1..5."""
     known = (hotel_sheet.where(F.col("locationId").isNotNull())

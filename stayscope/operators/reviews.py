@@ -7,11 +7,15 @@ is reduced on every task before the shuffle.
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.functions import created_date, language_code, origin_label
 from stayscope.functions.labels import POSITIVE_THRESHOLD
+from stayscope.session import ship_package
 
 
 def review_trend(scored: DataFrame, threshold: float = POSITIVE_THRESHOLD,
@@ -110,3 +114,63 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
                  F.count_distinct("username").alias("usernames"),
                  F.min(d).alias("first_review"),
                  F.max(d).alias("last_review")))
+
+
+def rating_momentum(reviews: DataFrame, months: int = 12) -> DataFrame:
+    """Per hotel and month, the mean rating of the last ``months`` against as many before.
+
+    Reviews are reduced to monthly totals first; the sliding sums then run over those, on an axis
+    that has every month from a hotel's first to its last.
+    """
+    day = created_date("createdDate")
+    number = (F.year(day) * 12 + F.month(day) - 1).alias("number")
+    totals = reviews.where(F.col("locationId").isNotNull() & F.col("rating").isNotNull()).select(
+        F.col("locationId").alias("hotel_id"), number, "rating").where("number is not null").groupBy(
+        "hotel_id", "number").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    later = F.lead("number").over(Window.partitionBy("hotel_id").orderBy("number"))
+    # Each month with reviews brings along the empty ones up to the next.
+    axis = totals.withColumn("until", F.coalesce(later - 1, "number")).select(
+        "hotel_id", F.posexplode(F.sequence("number", "until")).alias("gap", "at"), "n", "total").select(
+        "hotel_id", "at", *[F.when(F.col("gap") == 0, F.col(c)).otherwise(0).alias(c) for c in ("n", "total")])
+    by_month = Window.partitionBy("hotel_id").orderBy("at")
+    last, before = by_month.rangeBetween(1 - months, 0), by_month.rangeBetween(1 - 2 * months, -months)
+    means = axis.select(
+        "hotel_id", F.make_date(F.floor(F.col("at") / 12).cast("int"), (F.col("at") % 12 + 1).cast("int"), F.lit(1)).alias("month"),
+        F.sum("n").over(last).alias("ratings"),
+        F.try_divide(F.sum("total").over(last), F.sum("n").over(last)).alias("average_rating"),
+        F.try_divide(F.sum("total").over(before), F.sum("n").over(before)).alias("previous_rating"))
+    return means.withColumn("change", F.round(F.col("average_rating") - F.col("previous_rating"), 6))
+
+
+def _json_ratings(text: str | None) -> list[dict] | None:
+    """The (aspect, rating) pairs of a JSON array; anything else in it is passed over."""
+    def no_number(name: str) -> None:
+        raise ValueError(f"{name} is no JSON")
+
+    try:
+        items = json.loads(text or "", parse_constant=no_number)
+    except (ValueError, RecursionError):
+        return None
+    return [{"aspect": item["type"].encode("utf-8", "replace").decode(), "rating": float(item["rating"])}
+            for item in (items if isinstance(items, list) else [])
+            if isinstance(item, dict) and isinstance(item.get("type"), str)
+            and type(item.get("rating")) in (int, float) and abs(item["rating"]) < 1e300]
+
+
+def aspect_ratings(reviews: DataFrame) -> DataFrame:
+    """Per hotel and aspect, such as rooms or service: number and mean of guests' ratings.
+
+    The additional ratings are JSON arrays of {"type", "rating"}. They are read item by item, so an
+    odd item costs only itself.
+    """
+    ship_package(reviews.sparkSession)
+    pair = pa.list_(pa.struct([("aspect", pa.string()), ("rating", pa.float64())]))
+
+    @F.arrow_udf("array<struct<aspect:string,rating:double>>")
+    def read(texts: pa.Array) -> pa.Array:
+        return pa.array([_json_ratings(t) for t in texts.to_pylist()], pair)
+
+    rated = reviews.where(F.col("locationId").isNotNull() & F.col("additionalRatings").contains("["))
+    items = rated.select(F.col("locationId").alias("hotel_id"), F.explode(read("additionalRatings")).alias("item"))
+    return items.groupBy("hotel_id", F.col("item.aspect").alias("aspect")).agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg("item.rating").alias("average_rating"))

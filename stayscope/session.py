@@ -8,7 +8,7 @@ import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -78,6 +78,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new table in the shared folder and read back.
+
+    For results that several steps read: they are computed once, and a lost executor does not
+    take them along.
+    """
+    path = fresh_folder(df.sparkSession, purpose) + "/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 #: The folder with the zip for each Spark application; executors fetch it as they start.
 _SHIPPED: dict[str, tempfile.TemporaryDirectory] = {}
 

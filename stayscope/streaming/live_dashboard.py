@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stayscope.functions.labels import POSITIVE_THRESHOLD
 from stayscope.operators import feed, mart, metrics
 from stayscope.operators.ingest import conform_hotels, conform_reviews
-from stayscope.session import fresh_folder
+from stayscope.session import stored
 from stayscope.sources.warehouse import Warehouse
 from stayscope.streaming.feed_jobs import read_feed, run_query
 
@@ -39,13 +39,6 @@ SUM_COLUMNS = ("reviews", "rated", "rating_sum", "scored", "score_sum", "positiv
 ScoreReviews = Callable[[DataFrame], DataFrame]
 
 
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the shared folder, as the steps of a micro-batch read it several times."""
-    path = fresh_folder(df.sparkSession, purpose) + "/data"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def hotel_sums(reviews: DataFrame, sign: int = 1) -> DataFrame:
     """What the live reviews of each hotel add to its sums, or with ``sign`` -1 take off."""
     score = F.col("sentiment_score")
@@ -113,12 +106,12 @@ def merge_changes(reviews: DataFrame, changes: DataFrame) -> DataFrame:
 def apply_events(warehouse: Warehouse, events: DataFrame, score_reviews: ScoreReviews) -> bool:
     """Apply a batch of events to all relations; returns whether they changed anything."""
     change = warehouse.change()
-    winners = _stored(feed.feed_winners(events), "live-winners")
+    winners = stored(feed.feed_winners(events), "live-winners")
     touched = change.touched(REVIEWS, winners, ["review_id"])
     before = change.read(REVIEWS, touched)
     newer = newer_winners(before, winners)
     has_text = F.col("text").isNotNull() & ~F.col("deleted")
-    changes = _stored(score_reviews(newer.where(has_text)).select(*newer.columns, "sentiment_score").unionByName(
+    changes = stored(score_reviews(newer.where(has_text)).select(*newer.columns, "sentiment_score").unionByName(
         newer.where(~has_text).withColumn("sentiment_score", F.lit(None).cast("double"))), "live-changes")
     if changes.isEmpty():
         return False
@@ -127,7 +120,7 @@ def apply_events(warehouse: Warehouse, events: DataFrame, score_reviews: ScoreRe
     ids = changes.select("review_id")
     moved = hotel_sums(before.join(ids, "review_id", "left_semi"), -1).unionByName(
         hotel_sums(change.read(REVIEWS, touched).join(ids, "review_id", "left_semi")))
-    differences = _stored(moved.groupBy("hotel_id").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS]), "live-differences")
+    differences = stored(moved.groupBy("hotel_id").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS]), "live-differences")
     hotels = change.touched(SUMS, differences)
     change.replace_buckets(SUMS, change.read(SUMS, hotels).unionByName(differences).groupBy("hotel_id").agg(
         *[F.sum(c).alias(c) for c in SUM_COLUMNS]).where("reviews > 0"), hotels)
