@@ -95,4 +95,4 @@ def enrichable_hotels(hotels: DataFrame, limit: int | None = None) -> DataFrame:
     """
     out = (hotels.select("hotel_id", "name", "parent_geo")
            .where(F.col("hotel_id").isNotNull() & F.col("name").isNotNull()))
-    return out.orderBy("hotel_id", "name").limit(limit) if limit else out
+    return out.orderBy("hotel_id", "name", "parent_geo").limit(limit) if limit else out

@@ -14,11 +14,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayscope import schemas
 from stayscope.functions.parsing import instant
 from stayscope.operators import mart, merge, metrics, origin, photos, quality
-from stayscope.operators.ingest import conform_hotels, conform_reviews
+from stayscope.operators.ingest import conform_hotels, conform_reviews, enrichable_hotels
 from stayscope.operators.schema_evolution import evolve_metrics
 from stayscope.sources.sinks import TableStore
+from stayscope.sources.workbook import read_workbooks
 
 log = logging.getLogger("stayscope.jobs")
 
@@ -37,7 +39,6 @@ DASHBOARD_VIEW = "hotel_dashboard_view"
 
 def create_tables(store: TableStore) -> None:
     """Create the three base tables empty with their declared types, replacing existing ones."""
-    from stayscope import schemas
     for name, schema in ((HOTELS, schemas.HOTELS), (REVIEWS, schemas.REVIEWS),
                          (PHOTOS, schemas.PHOTOS)):
         store.create_empty(name, schema)
@@ -76,6 +77,13 @@ def ingest_job(store: TableStore, hotel_sheet: DataFrame, review_sheet: DataFram
     return counts
 
 
+def load_workbooks(store: TableStore, hotel_folder: str, review_folder: str, run_ts: dt.datetime) -> dict[str, int]:
+    """Ingest every workbook of both folders; returns the number of rows loaded per table."""
+    reviews = {name: "bigint" if name in ("rating", "helpfulVotes") else "string" for name in schemas.REVIEW_HEADERS}
+    return ingest_job(store, read_workbooks(store.spark, hotel_folder, dict.fromkeys(schemas.HOTEL_HEADERS, "string")),
+                      read_workbooks(store.spark, review_folder, reviews), run_ts)
+
+
 def ensure_metrics_schema(store: TableStore) -> DataFrame:
     """Add missing sentiment columns to the stored metrics table (or create it empty)."""
     current = store.read(METRICS) if store.exists(METRICS) else None
@@ -140,8 +148,7 @@ def photo_job(store: TableStore, hotel_rows: DataFrame, responses: DataFrame,
     hotel rows, smallest ids first.
     """
     if trial is not None:
-        hotel_rows = hotel_rows.where("hotel_id is not null and name is not null").orderBy(
-            "hotel_id", "name", "parent_geo").limit(trial)
+        hotel_rows = enrichable_hotels(hotel_rows, trial)
     store.overwrite(PHOTO_SEARCH, photos.search_hotels(hotel_rows, responses))
     found = store.read(PHOTO_SEARCH)
     store.overwrite(PHOTO_MISSES, photos.missed_hotels(found))

@@ -6,14 +6,16 @@ sheet is streamed with ``iterparse`` (memory stays flat however many rows a
 sheet has) and rows are emitted in batches. One file is one task's work, so
 scale comes from many files; a folder of workbooks is read in parallel.
 
-Cells: shared strings, inline strings and formula strings are text; number
-cells keep their stored text (cast by the caller); empty cells are NULL. Text
-is returned exactly as stored, including outer spaces and ``_xHHHH_``
-escapes turned back into their characters. Header names are trimmed.
+Cells are read by their type. Shared strings, inline strings and formula strings are text, also
+where they look like numbers. A number with a date format is a date, returned as ``yyyy-MM-dd``
+and, if it has a time part, ``yyyy-MM-ddTHH:mm:ss``; other numbers keep their stored text (cast by
+the caller). Empty cells are NULL. Text is returned exactly as stored, including outer spaces and
+``_xHHHH_`` escapes turned back into their characters. Header names are trimmed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -31,6 +33,12 @@ _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _ESCAPE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 BATCH_ROWS = 5000
 
+#: Numbers of the built-in formats that show a date or a time.
+BUILT_IN_DATES = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
+#: Parts of a format that are shown as they are, colours and conditions; elapsed times stay.
+_LITERAL = re.compile(r'"[^"]*"|\\.|_.|\*.|\[(?!h+\]|m+\]|s+\])[^\]]*\]', re.IGNORECASE)
+DAY_SECONDS = 86_400
+
 
 def unescape(text: str) -> str:
     """Undo the ``_xHHHH_`` escapes spreadsheets use for characters XML cannot hold."""
@@ -78,7 +86,51 @@ def _rich_text(el) -> str:
     return unescape("".join(t.text or "" for t in parts))
 
 
-def _cell_value(c, shared: list[str]):
+def is_date_format(code: str) -> bool:
+    """Whether a number format such as ``dd/mm/yyyy`` or ``[h]:mm`` shows a date or time."""
+    shown = _LITERAL.sub("", code).lower()
+    return "general" not in shown and any(sign in shown for sign in "dmyhs")
+
+
+def _date_styles(zf: zipfile.ZipFile) -> set[str]:
+    """Numbers of the cell styles whose format shows a date or time."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    styles = ET.fromstring(zf.read("xl/styles.xml"))
+    own = {f.get("numFmtId"): is_date_format(f.get("formatCode", "")) for f in styles.iter(f"{_MAIN}numFmt")}
+    formats = [x.get("numFmtId", "0") for x in styles.iterfind(f"{_MAIN}cellXfs/{_MAIN}xf")]
+    return {str(i) for i, f in enumerate(formats) if own.get(f, int(f) in BUILT_IN_DATES)}
+
+
+def _counts_from_1904(zf: zipfile.ZipFile) -> bool:
+    properties = ET.fromstring(zf.read("xl/workbook.xml")).find(f"{_MAIN}workbookPr")
+    return properties is not None and properties.get("date1904") in ("1", "true")
+
+
+def serial_date(number: str, from_1904: bool = False) -> str:
+    """A stored day count as ISO text; what is no date on the calendar stays as it is.
+
+    Spreadsheets count from 1900 as if that were a leap year, so days before March 1900 are one
+    off and day 60 does not exist. Less than a day is a time.
+    """
+    try:
+        days, seconds = divmod(round(float(number) * DAY_SECONDS), DAY_SECONDS)
+        time = f"{seconds // 3600:02d}:{seconds // 60 % 60:02d}:{seconds % 60:02d}"
+        if from_1904:
+            first = dt.date(1904, 1, 1)
+        elif days == 0:
+            return time
+        elif days < 0 or days == 60:
+            return number
+        else:
+            first = dt.date(1899, 12, 31) if days < 60 else dt.date(1899, 12, 30)
+        day = (first + dt.timedelta(days=days)).isoformat()
+    except (ValueError, OverflowError):
+        return number
+    return f"{day}T{time}" if seconds else day
+
+
+def _cell_value(c, shared: list[str], date_styles: set[str], from_1904: bool):
     kind = c.get("t")
     if kind == "inlineStr":
         is_ = c.find(f"{_MAIN}is")
@@ -90,6 +142,8 @@ def _cell_value(c, shared: list[str]):
         return shared[int(v.text)]
     if kind == "str":
         return unescape(v.text)
+    if kind in (None, "n") and c.get("s") in date_styles:
+        return serial_date(v.text, from_1904)
     return v.text
 
 
@@ -97,6 +151,7 @@ def iter_sheet_rows(content: bytes, columns: list[str]):
     """Yield lists of cell values (in ``columns`` order) for the data rows of the first sheet."""
     zf = zipfile.ZipFile(io.BytesIO(content))
     shared = _shared_strings(zf)
+    date_styles, from_1904 = _date_styles(zf), _counts_from_1904(zf)
     position: dict[int, int] = {}
     header_seen = False
     with zf.open(_first_sheet_path(zf)) as fh:
@@ -110,7 +165,7 @@ def iter_sheet_rows(content: bytes, columns: list[str]):
             for c in el.iter(f"{_MAIN}c"):
                 ref = c.get("r")
                 idx = column_index(ref) if ref else len(cells)
-                cells[idx] = _cell_value(c, shared)
+                cells[idx] = _cell_value(c, shared, date_styles, from_1904)
             rows.clear()
             if not header_seen:
                 header_seen = True
@@ -152,8 +207,9 @@ def read_workbooks(spark: SparkSession, folder: str, columns: dict[str, str],
 
     ``columns`` maps trimmed header names to Spark types; number cells are
     read into ``bigint`` or ``double`` columns, everything else stays text.
-    Headers the caller does not name are skipped. Text columns named in ``dates`` may hold
-    dates as spreadsheets store them, as serial day numbers; these come back as ``yyyy-MM-dd``.
+    Headers the caller does not name are skipped. Cells with a date format are dates by
+    themselves; for exports that lost their formats, text columns named in ``dates`` may hold
+    serial day numbers, which come back as ``yyyy-MM-dd``.
     """
     ship_package(spark)
     names = list(columns)
@@ -162,5 +218,14 @@ def read_workbooks(spark: SparkSession, folder: str, columns: dict[str, str],
     schema = ", ".join(f"`{n}` string" for n in names)
     raw = files.mapInPandas(_decode(names), schema)
     raw = raw.withColumns({c: date_text(c) for c in dates}) if dates else raw
-    return raw.select(*[F.col(f"`{n}`").try_cast(t).alias(n) if t != "string" else F.col(f"`{n}`")
-                        for n, t in columns.items()])
+    return raw.select(*[_typed(F.col(f"`{n}`"), t).alias(n) for n, t in columns.items()])
+
+
+def _typed(cell: Column, kind: str) -> Column:
+    """Cell text as a value; whole numbers can also be stored as ``5.0`` or ``5E0``."""
+    if kind == "string":
+        return cell
+    if kind != "bigint":
+        return cell.try_cast(kind)
+    number = cell.try_cast("double")
+    return F.coalesce(cell.try_cast("bigint"), F.when(number == F.floor(number), number.try_cast("bigint")))
