@@ -54,7 +54,8 @@ BLOCKS = frozenset("""
 #: Elements without an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)",
+#: Comments, declarations and tags. Only directly after "=" does a quote begin a value that can hold ">".
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)""",
                   re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORDS = re.compile(r"[^\W\d_]{2,}")
@@ -130,9 +131,27 @@ def page_blocks(source: str | None) -> list[Block]:
     """
     source = source or ""
     stack = [_Open("", 0, 0, None, False, False, False, False)]
+    #: How many elements of each name are open, so that an end tag without one costs nothing.
+    names: Counter[str] = Counter()
     blocks: list[Block] = []
     texts: list[str] = []
 
+    def open_element(element: _Open) -> None:
+        stack.append(element)
+        names[element.name] += 1
+
+    def close_from(depth: int) -> None:
+        for element in stack[depth:]:
+            names[element.name] -= 1
+        del stack[depth:]
+
+    def close_last(name: str, above: int) -> None:
+        """Close the innermost element of that name, and all in it, if it is open above a depth."""
+        if names[name]:
+            depth = next((i for i in range(len(stack) - 1, above - 1, -1) if stack[i].name == name), 0)
+            if depth:
+                close_from(depth)
+
     def end_block() -> None:
         text = " ".join(html.unescape("".join(texts)).split())
         texts.clear()
@@ -154,30 +173,25 @@ def page_blocks(source: str | None) -> list[Block]:
             texts.append(" ")
         if name not in BLOCKS:
             if tag[1]:
-                first = len(stack) - top.inline
-                depth = next((i for i in range(len(stack) - 1, first - 1, -1) if stack[i].name == name), 0)
-                if depth:
-                    del stack[depth:]
+                close_last(name, len(stack) - top.inline)
             elif name and name not in EMPTY and (top.inline or not (top.boilerplate or top.marked)) and (
                     top.inline or tag[3] or name in BOILERPLATE):
                 inner = _opened(name, tag[3], top)
                 if inner.boilerplate or inner.marked:
-                    stack.append(inner._replace(inline=top.inline + 1))
+                    open_element(inner._replace(inline=top.inline + 1))
             continue
         end_block()
         if tag[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), 0)
-            if depth:
-                del stack[depth:]
+            close_last(name, 1)
             continue
         first = len(stack) - top.inline
         if stack[first - 1].name == "p" and all(o.name != "button" for o in stack[first:]):
-            del stack[first - 1:]
+            close_from(first - 1)
         if name in SILENT:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.IGNORECASE).search(source, at)
             at = end.end() if end else len(source)
         elif name not in EMPTY:
-            stack.append(_opened(name, tag[3], stack[-1]))
+            open_element(_opened(name, tag[3], stack[-1]))
     end_block()
     certain = any(b.main and not b.doubtful for b in blocks)
     return [b for b in blocks if not (certain and b.doubtful)]

@@ -256,11 +256,15 @@ def nearest_neighbours(table: DataFrame, queries_every: int = 100, k: int = 10,
     index = stored(indexed.select("vec_id", "vector").mapInArrow(pack, packed), "vector-index")
     queries = stored(rows.where(F.col("vec_id") % queries_every == 0).distinct().mapInArrow(pack, packed),
                      "vector-queries")
-    blocks = max(1, -(-queries.count() // QUERIES_AT_ONCE))
 
     def search(asked: DataFrame) -> DataFrame:
-        in_blocks = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        spread = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+        # Only a cell that many queries ask is read more than once; there is one row per cell.
+        blocks = F.broadcast(stored(asked.groupBy("cell").agg(
+            F.ceil(F.count("*") / QUERIES_AT_ONCE).cast("int").alias("blocks")), "cell-blocks"))
+        in_blocks = index.join(blocks, "cell").select(
+            "cell", "vec_id", "vector", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+        spread = asked.join(blocks, "cell").withColumn(
+            "block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")).drop("blocks")
 
         def cell(vectors: pa.Table, queries: pa.Table) -> pa.Table:
             return _search_cell(vectors, queries, directions, k, quantile)
@@ -272,5 +276,6 @@ def nearest_neighbours(table: DataFrame, queries_every: int = 100, k: int = 10,
     found = first.groupBy("query_id").agg(F.count("*").alias("n"), F.max("score").alias("last"))
     bounded = queries.join(found, queries["vec_id"] == found["query_id"], "left").select(
         "cell", "vec_id", "vector", F.when(F.col("n") >= k, F.col("last")).otherwise(float("inf")).alias("bound"))
-    further = bounded.mapInArrow(partial(_route, cells=cells, quantile=quantile), packed + ", bound double")
+    further = stored(bounded.mapInArrow(partial(_route, cells=cells, quantile=quantile), packed + ", bound double"),
+                     "further-queries")
     return _top(first.unionByName(search(further)), k).select("query_id", "rank", "vec_id", "score")

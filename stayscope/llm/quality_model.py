@@ -8,6 +8,7 @@ any number of documents needs neither Python nor a model file.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from typing import NamedTuple
 
@@ -114,7 +115,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_RO
     marks = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.min("quality").cast("double").alias("label")).where(~held_out(F.col("doc_id")))
     share = min(1.0, fit_rows / max(1, marks.count()))
-    sample = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < math.ceil(share * 1_000_000))
     chosen = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(
         F.broadcast(sample), "doc_id")  # about fit_rows rows
     labelled = chosen.select(F.struct("doc_id", "label").alias("mark"), "text")

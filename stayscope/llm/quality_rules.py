@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayscope.llm.statistics import with_parts, word_statistics
+from stayscope.llm.statistics import STOP_WORD_LANGUAGES, with_parts, word_statistics
 
 
 class Rule(NamedTuple):
@@ -51,18 +51,30 @@ def compiled(rules: tuple[Rule, ...]) -> Column:
 
 
 def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int = MIN_WORDS,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  id_col: str = "doc_id", text_col: str = "text", lang_col: str | None = None) -> DataFrame:
     """Statistics of every row with ``base_failed`` and ``kept``.
 
+    ``lang_col`` names a column with language codes. Rules about stop words do not apply to
+    languages without a list; a null code, or no such column, says nothing, and they apply.
     Null and empty texts have no words and fail. Repeated rows come back repeated, null ids
     stay null, and other columns of ``docs`` are ignored, so their names cannot clash.
     """
-    stats = word_statistics(with_parts(docs, id_col, text_col))
+    code = F.lower(F.substring(F.trim(F.col(lang_col).cast("string")), 1, 2)) if lang_col else F.lit(None).cast("string")
+    named = docs.select(F.struct(F.col(id_col).alias("id"), F.coalesce(code.isin(*STOP_WORD_LANGUAGES), F.lit(True)).alias(
+        "has_stop_words")).alias("row"), F.col(text_col).alias("text"))
+    stats = word_statistics(with_parts(named, "row", "text"))
     failed = (F.col("n_words") < min_words) | ~compiled(BASE_RULES)
-    return stats.withColumn("base_failed", failed).withColumn("kept", ~failed & compiled(rules))
+    others = tuple(rule for rule in rules if rule.count != "n_stop_words")
+    verdict = compiled(others) & (~F.col("doc_id.has_stop_words") | compiled(tuple(set(rules) - set(others))))
+    return stats.withColumn("base_failed", failed).withColumn("kept", ~failed & verdict).withColumn(
+        "doc_id", F.col("doc_id.id"))
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int = MIN_WORDS) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, whose ``text`` the rules keep."""
-    whole = docs.select(F.struct("*").alias("doc"), F.col("text").alias("text"))
-    return judge_quality(whole, rules, min_words, id_col="doc").where("kept").select("doc_id.*")
+    """The rows of ``docs``, all columns unchanged, whose ``text`` the rules keep.
+
+    A column ``lang``, if there is one, tells which texts have stop words.
+    """
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    whole = docs.select(F.struct("*").alias("doc"), F.col("text").alias("text"), lang.alias("lang"))
+    return judge_quality(whole, rules, min_words, id_col="doc", lang_col="lang").where("kept").select("doc_id.*")

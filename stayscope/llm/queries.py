@@ -51,7 +51,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every document and whether the quality rules keep it."""
-    return judge_quality(load_table(spark, data_dir, "documents")).select(
+    return judge_quality(load_table(spark, data_dir, "documents"), lang_col="lang").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_stop_words", "n_lines")
 

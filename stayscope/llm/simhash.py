@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.llm.common import join_on_hot_keys, stored
@@ -106,18 +106,13 @@ def close_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     return links.where((F.col("a") != F.col("b")) & (distance <= max_distance)).distinct()
 
 
-def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``docs``.
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, bits, component_id, kept_bits) of every row.
 
-    ``fingerprint`` is 16 hex digits; ``component_id`` is the smallest id reachable over links
-    of at most ``max_distance`` differing bits, the row's own included. Null and empty texts
-    have fingerprint zero and are linked like any other. Repeated rows come back repeated.
-    Rows with a null id get their group's smallest id, or null if the group has none. Other
-    columns of ``docs`` are ignored, so their names cannot clash.
+    ``kept_bits`` is the fingerprint under which the group's smallest id stands, the smallest
+    if there are several.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     rows = stored(narrow.mapInArrow(partial(_fingerprints, shingle_words=shingle_words),
                                     "doc_id long, bits long"), "simhash-fingerprints")
@@ -127,18 +122,55 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
         F.col("node").alias("bits"), F.col("component").alias("root"))
     linked = prints.join(parts, "bits", "left").select(
         "bits", "first_id", "copies", F.coalesce("root", "bits").alias("root"))
-    smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = stored(linked.join(smallest, "root").select("bits", "copies", "component_id"),
-                   "simhash-components")
-    return join_on_hot_keys(rows, named, ["bits"], "copies").select(
+    smallest = linked.groupBy("root").agg(F.min(F.when(
+        F.col("first_id").isNotNull(), F.struct("first_id", "bits"))).alias("first"))
+    named = stored(linked.join(smallest, "root").select(
+        "bits", "copies", F.col("first.first_id").alias("component_id"), F.col("first.bits").alias("kept_bits")),
+        "simhash-components")
+    return join_on_hot_keys(rows, named, ["bits"], "copies")
+
+
+def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, fingerprint, component_id) for every row of ``docs``.
+
+    ``fingerprint`` is 16 hex digits; ``component_id`` is the smallest id reachable over links
+    of at most ``max_distance`` differing bits, the row's own included. Null and empty texts
+    have fingerprint zero and are linked like any other. Repeated rows come back repeated.
+    Rows with a null id get their group's smallest id, or null if the group has none. Other
+    columns of ``docs`` are ignored, so their names cannot clash.
+    """
+    return _grouped(docs, shingle_words, max_distance, id_col, text_col).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest ``doc_id``.
+    """``docs`` with one row of each group: the one with the smallest ``doc_id``.
 
-    Rows with a null id are kept: nothing says which document they repeat.
+    Each row is judged by its own text. So of several rows with one id, those go that repeat
+    another row, and a unique text stays. Rows with a null id are kept: nothing says which
+    document they repeat.
     """
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped_id"], "left_anti")
+    groups = stored(_grouped(docs, shingle_words, max_distance, "doc_id", "text").where("doc_id is not null"),
+                    "simhash-groups")
+    is_kept = (F.col("doc_id") == F.col("component_id")) & (F.col("bits") == F.col("kept_bits"))
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.count_if(is_kept).alias("kept"))
+    gone = ids.where("kept = 0").select(F.col("doc_id").alias("_id"))
+    on_id = F.col("_doc.doc_id") == F.col("_id")
+    rest = docs.select(F.struct("*").alias("_doc")).join(gone, on_id, "left_anti")
+    several = stored(ids.where("rows > 1 and kept > 0").select(F.col("doc_id").alias("_id")), "simhash-repeated-ids")
+    if several.isEmpty():
+        return rest.select("_doc.*")
+
+    # An id on several rows does not say which of them stays; their texts do.
+    @F.arrow_udf("long")
+    def bits(texts: pa.Array) -> pa.Array:
+        prints = [fingerprint(t.as_py(), shingle_words) for t in texts]
+        return pa.array(np.array(prints, np.uint64).view(np.int64))
+
+    kept = groups.where(is_kept).select(F.col("doc_id").alias("_id"), F.col("bits").alias("_bits")).distinct()
+    repeated = rest.join(several, on_id, "left_semi").select(
+        "_doc", F.col("_doc.doc_id").alias("_id"), bits("_doc.text").alias("_bits"))
+    same = Window.partitionBy("_id", "_bits").orderBy(F.lit(0))
+    once = repeated.join(kept, ["_id", "_bits"], "left_semi").withColumn("_n", F.row_number().over(same)).where("_n = 1")
+    return rest.join(several, on_id, "left_anti").unionByName(once.select("_doc")).select("_doc.*")

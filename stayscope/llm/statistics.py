@@ -13,7 +13,8 @@ from stayscope.llm.common import SPACE, SPACE_CHARS
 
 SYMBOLS = "#*$%|<>&"
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of these languages.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = tuple("""
     the of and to a in is that it for was on with as be this by are at from
     der die und in den von zu das mit sich des auf für im ist dem nicht ein eine als
