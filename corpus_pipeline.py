@@ -7,6 +7,7 @@ the shared folder and reads it back, so a lost executor never repeats an earlier
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayscope.llm.common import stored
 from stayscope.llm.encoding import read_definition
@@ -34,9 +35,9 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that many of them share; ``n_chars`` follows the text."""
-    cleaned = drop_common_lines(docs).selectExpr("* except (n_chars)", "cast(length(text) as long) as n_chars")
-    return cleaned.select(docs.columns)
+    """All documents, without the lines that many of them share; ``n_chars``, if there, follows the text."""
+    cleaned = drop_common_lines(docs, counts=False)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
