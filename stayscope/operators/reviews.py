@@ -174,3 +174,30 @@ def aspect_ratings(reviews: DataFrame) -> DataFrame:
     items = rated.select(F.col("locationId").alias("hotel_id"), F.explode(read("additionalRatings")).alias("item"))
     return items.groupBy("hotel_id", F.col("item.aspect").alias("aspect")).agg(
         F.count(F.lit(1)).alias("ratings"), F.avg("item.rating").alias("average_rating"))
+
+
+def review_cube(scored: DataFrame, hotel_sheet: DataFrame) -> DataFrame:
+    """Review figures for every combination of city, traveller origin and month, with all subtotals.
+
+    ``by_city``, ``by_origin`` and ``by_month`` tell a subtotal from a NULL value. Reviews are
+    reduced to one row per hotel, origin, month and author before cities are joined and subtotals
+    are formed.
+    """
+    figures = {"n": F.count(F.lit(1)), "rated": F.count("rating"), "rating": F.sum("rating"),
+               "scored": F.count("score"), "score": F.sum("score")}
+    reduced = scored.select(
+        F.col("locationId").alias("hotel_id"), origin_label(language_code("language")).alias("country_label"),
+        F.trunc(created_date("createdDate"), "month").alias("month"), F.col("userId").alias("author"), "rating", "score").groupBy(
+        "hotel_id", "country_label", "month", "author").agg(*[value.alias(name) for name, value in figures.items()])
+    cities = hotel_sheet.where(F.col("locationId").isNotNull()).groupBy(F.col("locationId").alias("hotel_id")).agg(
+        F.min("parentGeo").alias("city"))
+    in_cities = reduced.join(cities, "hotel_id", "left").groupBy("city", "country_label", "month", "author").agg(
+        *[F.sum(c).alias(c) for c in figures])
+    return in_cities.cube("city", "country_label", "month").agg(
+        *[(F.grouping(c) == 0).alias(flag) for flag, c in (
+            ("by_city", "city"), ("by_origin", "country_label"), ("by_month", "month"))],
+        F.sum("n").alias("reviews"), F.count_distinct("author").alias("reviewers"),
+        F.try_divide(F.sum("rating"), F.sum("rated")).alias("average_rating"),
+        F.try_divide(F.sum("score"), F.sum("scored")).alias("average_sentiment")).select(
+        "by_city", "by_origin", "by_month", "city", "country_label", "month", "reviews", "reviewers", "average_rating",
+        "average_sentiment")
