@@ -15,6 +15,7 @@ from stayscope.plans.common import RUN_TS, table
 from stayscope.session import fresh_folder
 from stayscope.sources.tables import table_path
 from stayscope.sources.warehouse import Warehouse
+from stayscope.streaming import bursts
 from stayscope.streaming import feed_jobs as fj
 from stayscope.streaming import live_dashboard as live
 
@@ -83,3 +84,10 @@ def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
                             lambda reviews: route_sentiment(reviews, lexicon, model))
     Warehouse(spark, root).register(LIVE_NAMESPACE)
     return spark.table(f"{LIVE_NAMESPACE}.{live.DASHBOARD}")
+
+
+def low_rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotels with at least three poor ratings without a quiet week between them, from the streamed feed."""
+    root = fresh_folder(spark, "rating-bursts")
+    bursts.run_bursts(spark, table_path(data_dir, "review_feed"), root)
+    return Warehouse(spark, root).read(bursts.BURSTS)
