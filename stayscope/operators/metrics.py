@@ -58,6 +58,15 @@ def rated_review_metrics(scored: DataFrame, hotel_col: str = "hotel_id", rating_
     return _four_metrics(rated.groupBy(F.col(hotel_col).alias("hotel_id")), rating_col, threshold)
 
 
+def one_per_hotel(metrics: DataFrame) -> DataFrame:
+    """Stored metrics with one row per hotel: of repeated ones that with most reviews.
+
+    An earlier load can have left several rows for a hotel, which would repeat it in a join.
+    """
+    values = ["review_count", "average_rating", "average_sentiment", "positive_ratio"]
+    return metrics.groupBy("hotel_id").agg(F.max(F.struct(*values)).alias("m")).select("hotel_id", "m.*")
+
+
 def attach_metrics(hotels: DataFrame, metrics: DataFrame) -> DataFrame:
     """Every hotel row with its metrics (NULL when it has none); NULL ids match nothing.
 

@@ -164,7 +164,7 @@ def country_stats_job(store: TableStore, reviews: DataFrame) -> int:
 def publish_dashboard(store: TableStore, photo_rows: DataFrame | None = None) -> DataFrame:
     """Create or replace the dashboard view over the stored tables."""
     photos_df = photo_rows if photo_rows is not None else store.read(PHOTOS)
-    dash = mart.hotel_dashboard(store.read(HOTELS), store.read(METRICS), photos_df)
+    dash = mart.hotel_dashboard(store.read(HOTELS), metrics.one_per_hotel(store.read(METRICS)), photos_df)
     return store.publish_view(DASHBOARD_VIEW, dash)
 
 
