@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by stable projections (SRS; Sun et al., PVLDB 2014).
 
-Vectors are projected onto a few Gaussian directions. For a vector at distance d, the squared
+Vectors are projected onto a few random directions. For a vector at distance d, the squared
 projected distance divided by d^2 follows a chi-square distribution whatever the data, so
 projected neighbours can be verified nearest first until that distribution says that a closer
-vector is unlikely to be left.
+vector is unlikely to be left. The directions are made orthogonal, which narrows the distribution:
+the test then finds more than it promises, and fewer vectors pass it in vain.
 
 The projected space is cut into cells by the top of a kd-tree, fitted on a bounded sample; every
 vector is in one cell. A query first searches its own cell, which bounds the distance of its
@@ -64,6 +65,12 @@ def chi_square_quantile(share: float, degrees: int) -> float:
     return high
 
 
+def stable_directions(dims: int, dimensions: int, seed: int) -> np.ndarray:
+    """Random orthogonal directions, as long as Gaussian ones are on average; never more than ``dims``."""
+    gaussian = np.random.default_rng(seed).standard_normal((dims, min(dims, dimensions)))
+    return np.linalg.qr(gaussian)[0] * math.sqrt(dims)
+
+
 def _widest(points: np.ndarray) -> int:
     return int(np.argmax(points.max(axis=0) - points.min(axis=0)))
 
@@ -110,11 +117,12 @@ def cells_within(cells: Cells, point: np.ndarray, radius: float) -> list[int]:
 
 
 class CellTree:
-    """kd-tree over the projected vectors of one cell."""
+    """kd-tree over the projected vectors of one cell; ``verified`` counts exact distances taken."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, directions: np.ndarray):
         self.ids, self.vectors = ids, vectors.astype(np.float64)
         self.projected = self.vectors @ directions
+        self.verified = 0
         self.root = self._build(np.arange(len(ids)))
 
     def _build(self, rows: np.ndarray):
@@ -150,6 +158,9 @@ class CellTree:
             away = self.projected[rows] - projected
             rows = rows[np.einsum("ij,ij->i", away, away) <= reach]
             rows = rows[self.ids[rows] != query_id]
+            if not len(rows):
+                continue
+            self.verified += len(rows)
             apart = self.vectors[rows] - vector
             exact = np.sqrt((apart * apart).sum(axis=1))
             best = sorted([*best, *zip(exact.tolist(), self.ids[rows].tolist(), strict=True)])[:k]
@@ -221,15 +232,15 @@ def _top(hits: DataFrame, k: int) -> DataFrame:
     return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def nearest_neighbours(table: DataFrame, queries_every: int = 100, k: int = 10, dimensions: int = 8,
-                       confidence: float = 0.98, seed: int = 11, id_col: str = "vec_id",
+def nearest_neighbours(table: DataFrame, queries_every: int = 100, k: int = 10, dimensions: int = 32,
+                       confidence: float = 0.9, seed: int = 11, id_col: str = "vec_id",
                        vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest vectors found for each query.
 
     Queries are the rows whose id is divisible by ``queries_every``; all other usable rows are
     candidates. ``score`` is the Euclidean distance in double precision, ties go to smaller
-    ids, and a query with fewer candidates gets them all. ``confidence`` is the chance that a
-    true neighbour passes the stopping test. Of equal vectors only the k + 1 smallest ids are
+    ids, and a query with fewer candidates gets them all. ``confidence`` is the least
+    chance that a true neighbour passes the stopping test. Of equal vectors only the k + 1 smallest ids are
     indexed: no other can be among the k nearest of any query. A row repeated with its id is
     one vector. Vectors of another length than the most frequent one are left out. An empty table gives an empty result.
     """
@@ -241,8 +252,8 @@ def nearest_neighbours(table: DataFrame, queries_every: int = 100, k: int = 10,
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     dims, n_rows = lengths["dims"], lengths["count"]
     rows = rows.where(F.size("vector") == dims)
-    directions = np.random.default_rng(seed).standard_normal((dims, dimensions))
-    quantile = chi_square_quantile(confidence, dimensions)
+    directions = stable_directions(dims, dimensions, seed)
+    quantile = chi_square_quantile(confidence, 2 * math.ceil(directions.shape[1] / 2))
     picked = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < math.ceil(1_000_000 * min(1.0, FIT_ROWS / n_rows))
     sample = np.array([r["vector"] for r in rows.where(picked).select("vector").limit(2 * FIT_ROWS).toLocalIterator()],
                       np.float64).reshape(-1, dims)
