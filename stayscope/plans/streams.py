@@ -31,7 +31,8 @@ def review_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review table kept current from the streamed feed, merged per micro-batch on review id."""
     paths = _paths(spark, "feed-upsert")
     base = feed.with_feed_columns(feed.review_table_from_sheet(table(spark, data_dir, "review_sheet")))
-    fj.run_merge(spark, table_path(data_dir, "review_feed"), paths, base, feed.merge_feed)
+    fj.run_merge(spark, table_path(data_dir, "review_feed"), paths, base, feed.merge_feed,
+                 spread_by=["user_id", "text", "hotel_id"])
     return feed.live_reviews(fj.merged_table(spark, paths))
 
 

@@ -12,19 +12,22 @@ feed was cut into micro-batches.
   log folder named by the batch id with mode ``overwrite``, so a batch that
   is replayed after a crash rewrites the same folder instead of appending
   twice (idempotent sink).
-* The merge job keeps the same state and merges each micro-batch's winners
-  into the newest version of a table: the review table or Vietnamese scores.
+* The merge job keeps a table current, the review table or Vietnamese scores, in
+  buckets of a warehouse. Beside it stands which event each review was last changed
+  by, so late, repeated and replayed events change nothing and need no other state.
+* The hourly job keeps the distinct events in buckets by hour of arrival and recounts
+  only the buckets that a micro-batch has events of.
 * The event job de-duplicates feed ids in state (``dropDuplicates`` without a
   watermark, since no event may be dropped however late) and logs distinct
-  events per batch the same idempotent way. The hourly job recounts the hours
-  that a micro-batch has events of; the dead-letter job logs faulty events.
+  events per batch the same idempotent way; the dead-letter job logs faulty events.
 
-State lives in RocksDB when the session uses its provider, so large id sets
+Other state lives in RocksDB when the session uses its provider, so large id sets
 spill to local disk and are snapshotted into the checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +35,17 @@ from pyspark.sql import functions as F
 
 from stayscope import schemas
 from stayscope.operators import feed
-from stayscope.sources.sinks import TableStore
+from stayscope.session import stored
+from stayscope.sources.warehouse import Change, Warehouse
 
-#: Name of the table that a merging job keeps below its folder.
-TABLE = "current"
+#: The relation that a merging job keeps, and which event each review in it was last changed by.
+TABLE, NEWEST = "current", "newest_events"
+#: Buckets of a relation with one row per review, unless the table to start from needs more.
+BUCKETS = 32
+BUCKET_ROWS = 200_000
+#: Distinct events by hour of arrival; a micro-batch has events of few hours.
+EVENTS = "events_by_hour"
+HOUR_BUCKETS = 512
 
 
 @dataclass
@@ -107,54 +117,82 @@ def run_winners(spark: SparkSession, source: str, paths: FeedPaths,
     run_query(builder, max_batches is None, max_batches)
 
 
+def start_newest(change: Change, events: DataFrame, kept: Iterable[str] = (), buckets: int = BUCKETS) -> None:
+    """Make the relation that ``newer_events`` compares with, for events like ``events``."""
+    change.replace(NEWEST, events.sparkSession.createDataFrame([], events.select(
+        "review_id", "arrived_at", "feed_id", *kept).schema), by=["review_id"], buckets=buckets)
+
+
+def newer_events(change: Change, events: DataFrame, values: Iterable[str]) -> DataFrame:
+    """The newest of ``events`` per review, with ``values``, where it is newer than the one applied before.
+
+    These become the reviews' newest events. What is kept of the event before stands in columns
+    that begin with ``old_``, null for reviews without one.
+    """
+    touched = change.touched(NEWEST, events)
+    before = change.read(NEWEST, touched)
+    old = before.select("review_id", *[F.col(c).alias(f"old_{c}") for c in before.columns if c != "review_id"])
+    newest = events.groupBy("review_id").agg(
+        F.max(F.struct("arrived_at", "feed_id", *values)).alias("event")).select("review_id", "event.*")
+    later = (F.col("arrived_at") > F.col("old_arrived_at")) | (
+        (F.col("arrived_at") == F.col("old_arrived_at")) & (F.col("feed_id") > F.col("old_feed_id")))
+    newer = stored(newest.join(old, "review_id", "left").where(F.col("old_feed_id").isNull() | later), "newer-events")
+    change.replace_buckets(NEWEST, before.join(newer, "review_id", "left_anti").unionByName(
+        newer.select(before.columns)), touched)
+    return newer
+
+
 def run_merge(spark: SparkSession, source: str, paths: FeedPaths, base: DataFrame, merge,
-              files_per_batch: int | None = None, max_batches: int | None = None) -> None:
-    """Keep a table current: every micro-batch merges its winners into the newest version.
+              files_per_batch: int | None = None, max_batches: int | None = None,
+              spread_by: Iterable[str] = ()) -> None:
+    """Keep a table current: every micro-batch merges its newer events into the buckets they concern.
 
-    ``merge(table, winners)`` returns the table's next version; ``base`` is the table before
-    the first event. The state names the winner among all events so far, so a late event
-    merges the same values again, and so does a batch that is replayed after a crash.
+    ``merge(table, winners)`` returns the new rows of these buckets; ``base`` is the table before
+    the first event. Its rows without a review id are spread by the columns ``spread_by``.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        store = TableStore(batch.sparkSession, paths.root)
-        store.overwrite(TABLE, merge(store.read(TABLE), feed.flatten_winners(batch)))
-
-    store = TableStore(spark, paths.root)
-    if not store.exists(TABLE):
-        store.overwrite(TABLE, base)
-    winners = read_feed(spark, source, files_per_batch).groupBy("review_id").agg(feed.winner_struct())
-    builder = (winners.writeStream.outputMode("update")
-               .option("checkpointLocation", f"{paths.checkpoint}/merge").foreachBatch(write))
-    run_query(builder, max_batches is None, max_batches)
+        change = Warehouse(batch.sparkSession, paths.root).change()
+        newer = newer_events(change, batch, feed.WINNER_FIELDS[2:])
+        touched = change.touched(TABLE, newer, ["review_id"])
+        if touched:
+            change.replace_buckets(TABLE, merge(change.read(TABLE, touched), newer), touched)
+            change.commit()
+
+    warehouse = Warehouse(spark, paths.root)
+    if not warehouse.version():
+        buckets = max(BUCKETS, -(-base.count() // BUCKET_ROWS))
+        change = warehouse.change()
+        change.replace(TABLE, base, by=["review_id", *spread_by], buckets=buckets)
+        start_newest(change, spark.createDataFrame([], schemas.REVIEW_FEED), buckets=buckets)
+        change.commit()
+    run_query(read_feed(spark, source, files_per_batch).writeStream.foreachBatch(write).option(
+        "checkpointLocation", f"{paths.checkpoint}/merge"), max_batches is None, max_batches)
 
 
 def merged_table(spark: SparkSession, paths: FeedPaths) -> DataFrame:
-    """The newest version of the table that ``run_merge`` keeps."""
-    return TableStore(spark, paths.root).read(TABLE)
+    """The table that ``run_merge`` or ``run_hourly`` keeps, as of the last complete micro-batch."""
+    return Warehouse(spark, paths.root).read(TABLE)
 
 
 def run_hourly(spark: SparkSession, source: str, paths: FeedPaths,
                files_per_batch: int | None = None, max_batches: int | None = None) -> None:
-    """Keep the hourly event counts current: a micro-batch recounts the hours it has events of."""
-    hour = F.window("arrived_at", "1 hour").start
-
+    """Keep the hourly event counts current: a micro-batch recounts the buckets of its events' hours."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        _write_batch(paths.events)(batch, batch_id)
-        events = session.read.schema(schemas.REVIEW_FEED).parquet(paths.events)
-        touched = (session.read.schema(schemas.REVIEW_FEED).parquet(f"{paths.events}/batch_id={batch_id}")
-                   .select(hour.alias("window_start")).distinct())
-        counts = feed.hourly_arrivals(events.withColumn("window_start", hour)
-                                      .join(touched, "window_start", "left_semi").drop("window_start"))
-        store = TableStore(session, paths.root)
-        if store.exists(TABLE):
-            counts = store.read(TABLE).join(touched, "window_start", "left_anti").unionByName(counts)
-        store.overwrite(TABLE, counts)
-
-    events = read_feed(spark, source, files_per_batch).dropDuplicates(["feed_id"])
-    builder = (events.writeStream.outputMode("append")
-               .option("checkpointLocation", f"{paths.checkpoint}/hourly").foreachBatch(write))
-    run_query(builder, max_batches is None, max_batches)
+        change = Warehouse(batch.sparkSession, paths.root).change()
+        events = batch.select("feed_id", "review_id", "arrived_at", "deleted",
+                              F.window("arrived_at", "1 hour").start.alias("window_start"))
+        if EVENTS not in change.relations:
+            none = batch.sparkSession.createDataFrame([], events.schema)
+            change.replace(EVENTS, none, by=["window_start"], buckets=HOUR_BUCKETS)
+            change.replace(TABLE, feed.hourly_arrivals(none), by=["window_start"], buckets=HOUR_BUCKETS)
+        touched = change.touched(EVENTS, events)
+        change.replace_buckets(EVENTS, change.read(EVENTS, touched).unionByName(events).dropDuplicates(["feed_id"]),
+                               touched)
+        change.replace_buckets(TABLE, feed.hourly_arrivals(change.read(EVENTS, touched)), touched)
+        change.commit()
+
+    run_query(read_feed(spark, source, files_per_batch).writeStream.foreachBatch(write).option(
+        "checkpointLocation", f"{paths.checkpoint}/hourly"), max_batches is None, max_batches)
 
 
 def run_events(spark: SparkSession, source: str, paths: FeedPaths,

@@ -1,113 +1,79 @@
 """Per-hotel tables of live reviews maintained as the feed stream advances.
 
-State per review id is its current winner (``applyInPandasWithState``), kept as what that
-winner adds to the table; texts never enter it. When a batch brings a newer winner, the
-review's old contribution is withdrawn and the new one added, as delta rows. Each
-micro-batch folds its deltas into the previous version of the per-hotel table and writes
-version ``batch_id`` (overwrite of that folder, so a replayed batch rewrites the same
-version). Work per batch is one pass over the per-hotel table, never over all reviews.
+Each review's newest event is kept as what it adds to the table, without its text. When a
+micro-batch brings a newer one, the old contribution is taken off and the new one added, in the
+buckets of the hotels concerned. Newest events and sums change together, so a micro-batch that is
+replayed after a crash finds nothing newer and adds nothing twice.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stayscope.functions import language_code, origin_label
-from stayscope.session import ship_package
-from stayscope.streaming.feed_jobs import FeedPaths, read_feed, run_query
+from stayscope.sources.warehouse import Warehouse
+from stayscope.streaming.feed_jobs import BUCKETS, FeedPaths, newer_events, read_feed, run_query, start_newest
 
 
 class Tally(NamedTuple):
-    """A table of sums: what it groups by, and what a live review adds to each sum (never null)."""
+    """A table of sums: what it groups by, and what a live review adds to each sum (never null).
+
+    A row whose first sum is zero stands for no review.
+    """
 
     name: str
     keys: dict[str, Column]
     sums: dict[str, Column]
-    schema: str
 
 
 def _hotel_tally() -> Tally:
-    rating = F.col("rating").cast("double")
+    rating = F.col("rating")
     return Tally("hotel_counts", {"hotel_id": F.col("hotel_id")},
                  {"live": F.lit(1).cast("long"), "rated": rating.isNotNull().cast("long"),
-                  "rating_sum": F.coalesce(rating, F.lit(0.0))},
-                 "hotel_id string, live long, rated long, rating_sum double")
+                  "rating_sum": F.coalesce(rating, F.lit(0).cast("long"))})
 
 
 def _origin_tally() -> Tally:
     label = origin_label(language_code("language"))
     return Tally("origin_counts", {"hotel_id": F.col("hotel_id"), "country_label": label},
-                 {"reviews": label.isNotNull().cast("long")},
-                 "hotel_id string, country_label string, reviews long")
-
-
-def _advance(n_keys: int, columns: list[str]):
-    """State function: the change that a review's events make to the table."""
-    def order(event):
-        return pd.Timestamp(event[0]), event[1]
-
-    def advance(key, batches, state):
-        old = state.get if state.exists else None
-        events = [e for pdf in batches
-                  for e in pdf[["arrived_at", "feed_id", *columns]].itertuples(index=False, name=None)]
-        best = max(events, key=order)
-        if old is not None and order(best) <= order(old):
-            return
-        state.update(best)
-        withdrawn = [] if old is None else [(*old[2:2 + n_keys], *(-x for x in old[2 + n_keys:]))]
-        changes = [c for c in (*withdrawn, best[2:]) if any(c[n_keys:])]
-        if changes:
-            yield pd.DataFrame(changes, columns=columns)
-    return advance
-
-
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def _version(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
-    """The newest version of a table, or the newest of an earlier batch than ``before``."""
-    versions = [v for v in _versions(spark, folder) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{folder}/batch_id={versions[-1]}")
+                 {"reviews": label.isNotNull().cast("long")})
+
+
+def _differences(newer: DataFrame, tally: Tally) -> DataFrame:
+    """What newer events change in the sums: their own values less those of the events before."""
+    added = newer.select(*tally.keys, *tally.sums)
+    taken = newer.where("old_feed_id is not null").select(
+        *[F.col(f"old_{k}").alias(k) for k in tally.keys], *[(-F.col(f"old_{s}")).alias(s) for s in tally.sums])
+    return _summed(added.unionByName(taken), tally).where(" or ".join(f"{s} <> 0" for s in tally.sums))
+
+
+def _summed(rows: DataFrame, tally: Tally) -> DataFrame:
+    return rows.groupBy(*tally.keys).agg(*[F.sum(s).alias(s) for s in tally.sums])
 
 
 def _maintain(spark: SparkSession, source: str, paths: FeedPaths, tally: Tally,
               files_per_batch: int | None, max_batches: int | None) -> None:
-    folder, keys, sums = f"{paths.root}/{tally.name}", list(tally.keys), list(tally.sums)
-
-    def fold(deltas: DataFrame, batch_id: int) -> None:
-        earlier = _version(deltas.sparkSession, folder, tally.schema, before=batch_id)
-        (earlier.unionByName(deltas).groupBy(*keys).agg(*[F.sum(s).alias(s) for s in sums])
-         .write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}"))
-
-    ship_package(spark)
-    live = ~F.coalesce(F.col("deleted"), F.lit(False))
-    events = read_feed(spark, source, files_per_batch).select(
-        "review_id", "arrived_at", "feed_id", *[c.alias(k) for k, c in tally.keys.items()],
-        *[F.when(live, c).otherwise(0).alias(s) for s, c in tally.sums.items()])
-    deltas = events.groupBy("review_id").applyInPandasWithState(
-        _advance(len(keys), keys + sums), tally.schema, f"arrived_at timestamp, feed_id long, {tally.schema}",
-        "append", GroupStateTimeout.NoTimeout)
-    run_query(deltas.writeStream.outputMode("append")
-         .option("checkpointLocation", f"{paths.checkpoint}/{tally.name}").foreachBatch(fold),
-         max_batches is None, max_batches)
+    columns = [*tally.keys, *tally.sums]
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        change = Warehouse(batch.sparkSession, paths.root).change()
+        events = batch.select("review_id", "arrived_at", "feed_id", *[c.alias(k) for k, c in tally.keys.items()], *[
+            F.when(F.col("deleted"), 0).otherwise(c).alias(s) for s, c in tally.sums.items()])
+        if tally.name not in change.relations:
+            start_newest(change, events, columns)
+            change.replace(tally.name, batch.sparkSession.createDataFrame([], events.select(*columns).schema),
+                           by=["hotel_id"], buckets=BUCKETS)
+        differences = _differences(newer_events(change, events, columns), tally)
+        touched = change.touched(tally.name, differences)
+        sums = _summed(change.read(tally.name, touched).unionByName(differences), tally)
+        change.replace_buckets(tally.name, sums.where(F.col(next(iter(tally.sums))) > 0), touched)
+        change.commit()
+
+    run_query(read_feed(spark, source, files_per_batch).writeStream.foreachBatch(fold).option(
+        "checkpointLocation", f"{paths.checkpoint}/{tally.name}"), max_batches is None, max_batches)
 
 
 def run_hotel_counts(spark: SparkSession, source: str, paths: FeedPaths,
@@ -118,10 +84,9 @@ def run_hotel_counts(spark: SparkSession, source: str, paths: FeedPaths,
 
 def current_hotel_counts(spark: SparkSession, paths: FeedPaths) -> DataFrame:
     """The newest per-hotel table: hotels with live reviews, rated ones and mean rating."""
-    tally = _hotel_tally()
-    return (_version(spark, f"{paths.root}/{tally.name}", tally.schema).where(F.col("live") > 0)
-            .select("hotel_id", F.col("live").alias("live_reviews"), "rated",
-                    F.try_divide(F.col("rating_sum"), F.col("rated")).alias("average_rating")))
+    return Warehouse(spark, paths.root).read(_hotel_tally().name).select(
+        "hotel_id", F.col("live").alias("live_reviews"), "rated",
+        F.try_divide(F.col("rating_sum"), F.col("rated")).alias("average_rating"))
 
 
 def run_origin_counts(spark: SparkSession, source: str, paths: FeedPaths,
@@ -132,5 +97,4 @@ def run_origin_counts(spark: SparkSession, source: str, paths: FeedPaths,
 
 def current_origin_counts(spark: SparkSession, paths: FeedPaths) -> DataFrame:
     """The newest per-(hotel, origin) table, without pairs that have no live review."""
-    tally = _origin_tally()
-    return _version(spark, f"{paths.root}/{tally.name}", tally.schema).where(F.col("reviews") > 0)
+    return Warehouse(spark, paths.root).read(_origin_tally().name)
