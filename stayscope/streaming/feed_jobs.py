@@ -15,7 +15,7 @@ feed was cut into micro-batches.
 * The merge job keeps a table current, the review table or Vietnamese scores, in
   buckets of a warehouse. Beside it stands which event each review was last changed
   by, so late, repeated and replayed events change nothing and need no other state.
-* The hourly job keeps the distinct events in buckets by hour of arrival and recounts
+* The hourly job keeps the distinct events in buckets by day of arrival and recounts
   only the buckets that a micro-batch has events of.
 * The event job de-duplicates feed ids in state (``dropDuplicates`` without a
   watermark, since no event may be dropped however late) and logs distinct
@@ -43,9 +43,9 @@ TABLE, NEWEST = "current", "newest_events"
 #: Buckets of a relation with one row per review, unless the table to start from needs more.
 BUCKETS = 32
 BUCKET_ROWS = 200_000
-#: Distinct events by hour of arrival; a micro-batch has events of few hours.
-EVENTS = "events_by_hour"
-HOUR_BUCKETS = 512
+#: Distinct events by day of arrival; a micro-batch has events of few days.
+EVENTS = "events_by_day"
+DAY_BUCKETS = 366
 
 
 @dataclass
@@ -176,19 +176,23 @@ def merged_table(spark: SparkSession, paths: FeedPaths) -> DataFrame:
 
 def run_hourly(spark: SparkSession, source: str, paths: FeedPaths,
                files_per_batch: int | None = None, max_batches: int | None = None) -> None:
-    """Keep the hourly event counts current: a micro-batch recounts the buckets of its events' hours."""
+    """Keep the hourly event counts current: a micro-batch recounts the buckets of its events' days.
+
+    The counts themselves are one row an hour, however many events there are.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         change = Warehouse(batch.sparkSession, paths.root).change()
         events = batch.select("feed_id", "review_id", "arrived_at", "deleted",
-                              F.window("arrived_at", "1 hour").start.alias("window_start"))
+                              F.expr("unix_seconds(arrived_at) div 86400").alias("day"))
         if EVENTS not in change.relations:
             none = batch.sparkSession.createDataFrame([], events.schema)
-            change.replace(EVENTS, none, by=["window_start"], buckets=HOUR_BUCKETS)
-            change.replace(TABLE, feed.hourly_arrivals(none), by=["window_start"], buckets=HOUR_BUCKETS)
+            change.replace(EVENTS, none, by=["day"], buckets=DAY_BUCKETS)
+            change.replace(TABLE, feed.hourly_arrivals(none))
         touched = change.touched(EVENTS, events)
         change.replace_buckets(EVENTS, change.read(EVENTS, touched).unionByName(events).dropDuplicates(["feed_id"]),
                                touched)
-        change.replace_buckets(TABLE, feed.hourly_arrivals(change.read(EVENTS, touched)), touched)
+        counts = stored(feed.hourly_arrivals(change.read(EVENTS, touched)), "hourly-counts")
+        change.replace(TABLE, change.read(TABLE).join(counts, "window_start", "left_anti").unionByName(counts))
         change.commit()
 
     run_query(read_feed(spark, source, files_per_batch).writeStream.foreachBatch(write).option(
