@@ -3,30 +3,38 @@
 A tokenizer definition says how a text is normalised, split into pre-tokens and turned into
 bytes; its BPE model then merges each pre-token by itself. Pre-tokens never reach from a
 non-space character over a following space, so texts may be cut there. The parts, mostly
-single words, repeat a lot: each Python worker remembers the ids of those it has seen and
-calls the model for new pre-tokens only.
+single words, repeat a lot: of many texts at once, each distinct part is looked up once, and
+each Python worker remembers the ids of those it has seen and calls the model for new
+pre-tokens only.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from operator import itemgetter
 from struct import pack
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
 #: Parts and pre-tokens a worker remembers (about 200 bytes each) before it starts afresh.
 REMEMBERED = 650_000
+#: Bytes of text encoded at once, which bounds the memory of a Python worker.
+TEXT_AT_ONCE = 8 << 20
 ID_TYPE = np.dtype("<u4")
 
 #: Below this character, letters are normalised one by one and a run of them is one pre-token.
 _NOT_SIMPLE = "\u0130"
 _SPACE_BEFORE_SPACE = re.compile(r"\s ")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+#: A letter and the mark that ends its word; most definitions put them into two pre-tokens.
+_END_OF_WORD = r"([A-Za-z])([.,;:!?] )"
 
 
 def byte_characters() -> list[str]:
@@ -50,6 +58,12 @@ class _Memory(dict):
         return value
 
 
+def _listed(parts: pa.Array) -> list[str]:
+    """Strings without spaces as a list; for many short ones much faster than ``to_pylist``."""
+    whole = pa.ListArray.from_arrays(pa.array([0, len(parts)], pa.int32()), parts)
+    return pc.binary_join(whole, " ")[0].as_py().split(" ") if len(parts) else []
+
+
 class TextEncoder:
     """Encodes texts to packed little-endian unsigned 32-bit ids, without special tokens.
 
@@ -70,6 +84,8 @@ class TextEncoder:
         self._lowers = bool(self._normalizer) and all(
             self._normalizer.normalize_str(c) == c.lower() for c in map(chr, range(ord(_NOT_SIMPLE)))
             if c.isalpha()) and self._pre_tokens("aZ\xe0") == ["aZ\xe0"]
+        self._parts_words = self._drops_space and self._lowers and self._pre_tokens(
+            "aB\nc. d, e; f: g! h? ") == ["aB", *"c.d,e;f:g!h?"]
         self._tokens = _Memory(self._merge, remembered)
         self._parts = _Memory(self._encode_part, remembered)
         self._spaced = _Memory(lambda part: self._encode_part(" " + part), remembered)
@@ -98,6 +114,32 @@ class TextEncoder:
             return self._parts[first] + b"".join([known[p] for p in rest])
         return self._parts[first] + b"".join(itemgetter(*rest)(known))
 
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """``encode`` of every text; faster, since each distinct part of all texts is looked up once."""
+        if not self._parts_words:
+            return [self.encode(t) for t in texts.to_pylist()]
+        lines = pc.replace_substring(texts.fill_null("").cast(pa.string()), "\n", " ")
+        parts = pc.split_pattern(pc.replace_substring_regex(lines, _END_OF_WORD, r"\1 \2"), " ")
+        coded = parts.flatten().dictionary_encode()
+        is_word = pc.ascii_is_alpha(coded.dictionary)
+        words, others = (_listed(coded.dictionary.filter(m)) for m in (is_word, pc.invert(is_word)))
+        found = [self._tokens[w.lower()] for w in words] + [self._parts[p] for p in others]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int64) // ID_TYPE.itemsize
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), ID_TYPE)))
+        first = is_word.to_numpy(zero_copy_only=False)
+        place = np.where(first, np.cumsum(first), len(words) + np.cumsum(~first)) - 1  # in ``found``
+        of_parts = ids.take(pa.array(place[coded.indices.to_numpy()]))
+        flat, ends = of_parts.values.to_numpy(), of_parts.offsets.to_numpy()[parts.offsets.to_numpy()]
+        return [flat[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
+
+
+def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about TEXT_AT_ONCE bytes in its column ``text``, or one longer text."""
+    sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy().astype(np.int64)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // TEXT_AT_ONCE, prepend=-1))
+    for start, end in zip(starts, np.append(starts[1:], batch.num_rows), strict=False):
+        yield batch.slice(start, end - start)
+
 
 @lru_cache(maxsize=2)
 def encoder(definition: str, remembered: int = REMEMBERED) -> TextEncoder:

@@ -20,12 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayscope.llm.common import stored
-from stayscope.llm.encoding import ID_TYPE, encoder
+from stayscope.llm.encoding import ID_TYPE, encoder, text_slices
 from stayscope.session import ship_package
 
-#: Rows turned over at once, which bounds the memory of a Python worker.
-ROWS_AT_ONCE = 256
-
 PIECE_SCHEMA = ("doc_id long, start long, length int, doc_tokens long, ids binary, "
                 "part int, part_rank long")
 
@@ -92,18 +89,17 @@ def _numbered(packs: Iterator[tuple[int, tuple]]) -> list[Slot]:
 
 def _pieces(batches: Iterator[pa.RecordBatch], definition: str, end_id: int,
             max_tokens: int) -> Iterator[pa.RecordBatch]:
-    encode, part = encoder(definition).encode, TaskContext.get().partitionId()
+    encode_all, part = encoder(definition).encode_all, TaskContext.get().partitionId()
     end, width = end_id.to_bytes(4, "little"), ID_TYPE.itemsize
     seen: dict[int, int] = defaultdict(int)
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int32()),
                         ("doc_tokens", pa.int64()), ("ids", pa.binary()), ("part", pa.int32()),
                         ("part_rank", pa.int64())])
     for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+        for chunk in text_slices(batch):
             rows = []
-            chunk = batch.slice(at, ROWS_AT_ONCE)
-            for doc_id, text in zip(chunk.column("doc_id"), chunk.column("text"), strict=True):
-                ids = encode(text.as_py()) + end
+            for doc_id, ids in zip(chunk.column("doc_id"), encode_all(chunk.column("text")), strict=True):
+                ids += end
                 total = len(ids) // width
                 for start in range(0, total, max_tokens):
                     piece = ids[start * width:(start + max_tokens) * width]

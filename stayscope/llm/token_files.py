@@ -18,12 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayscope.llm.encoding import ID_TYPE, encoder
+from stayscope.llm.encoding import ID_TYPE, encoder, text_slices
 from stayscope.session import ship_package
 
-#: Rows turned over at once, which bounds the memory of a Python worker.
-ROWS_AT_ONCE = 256
-
 FILE_SCHEMA = "doc_id long, file_part int, file_start long, n_tokens long, ids array<int>"
 #: Row groups of 32 MB and pages of 256 kB; page indexes are always written.
 WRITE_OPTIONS = {
@@ -37,12 +34,11 @@ WRITE_OPTIONS = {
 
 
 def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encode, part, start = encoder(definition).encode, TaskContext.get().partitionId(), 0
+    encode_all, part, start = encoder(definition).encode_all, TaskContext.get().partitionId(), 0
     end = end_id.to_bytes(4, "little")
     for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            chunk = batch.slice(at, ROWS_AT_ONCE)
-            ids = [np.frombuffer(encode(t.as_py()) + end, ID_TYPE) for t in chunk.column("text")]
+        for chunk in text_slices(batch):
+            ids = [np.frombuffer(t + end, ID_TYPE) for t in encode_all(chunk.column("text"))]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
                 [chunk.column("doc_id"), pa.array(np.full(len(ids), part, np.int32)),

@@ -7,12 +7,13 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from stayscope.llm import byte_bpe, packing, token_files
 from stayscope.llm.chat import chat_digests, format_chats, formatted_text, read_turns, records_without_layout
-from stayscope.llm.encoding import read_definition
+from stayscope.llm.encoding import TextEncoder, read_definition, text_slices
 from stayscope.llm.html_text import extract_text, page_blocks
 from stayscope.llm.line_dedup import drop_common_lines
 from stayscope.llm.neighbours import nearest_neighbours
@@ -143,6 +144,22 @@ def test_token_files_read_back(spark, tmp_path, docs, word_definition):
     assert len(rows) == len(TEXTS)
 
 
+def test_many_texts_are_encoded_by_their_distinct_words(word_definition):
+    # Garbled texts, made up for this test.
+    rng = np.random.default_rng(7)
+    pieces = [*"aBsT'.,;:!?\n\r\t \x1c\0\x85éİΣς̱日1²_-", " ", " ", "'s", "H̱", "The, ", "end.\n", "\u3000"]
+    texts = [None, "", " ", *("".join(rng.choice(pieces, rng.integers(1, 25))) for _ in range(3000))]
+    tokenizer = Tokenizer.from_str(word_definition)
+    assert TextEncoder(word_definition, remembered=50).encode_all(pa.array(texts)) == [
+        np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    encoder, looked_up = TextEncoder(word_definition), []
+    encoder._tokens = encoder._parts = type("Counted", (dict,), {"__missing__": lambda _, word: looked_up.append(word) or b"\1\0\0\0"})()
+    assert len(b"".join(encoder.encode_all(pa.array(["stone water, stone", "water stone"] * 500)))) == 4 * 6 * 500
+    assert sorted(looked_up) == [",", "stone", "water"]
+    rows = pa.record_batch({"text": pa.array(["a" * 5_000_000, None, "b" * 9_000_000, "", "c"])})
+    assert [s.num_rows for s in text_slices(rows)] == [2, 3] and not [*text_slices(rows[:0])]
+
+
 def test_quality_rules(spark, docs, no_docs):
     rows = [(1, PROSE * 1 + prose(1)), (2, "spam " * 200), (3, "% # & " * 80), (4, None), (5, "a b c a b c\nx\n\nx")]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
