@@ -5,6 +5,9 @@ is cut into cubes whose sides double from level to level. A place searches at th
 where its own cube holds enough hotels: they bound how far away its nearest ones can be, and the
 cubes next to it, one level up, reach that far. So the search ring grows until there are
 enough hotels, and a place in a city looks no further than its street.
+
+Both sides of every join grow with the hotels, and their listed cells take far more room than the
+small tables they come from. So all joins are merge joins: no side is sent whole to each executor.
 """
 
 from __future__ import annotations
@@ -60,13 +63,13 @@ def _search_levels(places: DataFrame, candidates: DataFrame, wanted: int) -> Dat
     for first in range(LEVELS.start, LEVELS.stop, LEVELS_AT_ONCE):
         levels = list(range(first, min(first + LEVELS_AT_ONCE, LEVELS.stop)))
         full = in_cells(candidates, levels).groupBy(*CELL).count().where(F.col("count") >= wanted).drop("count")
-        here = stored(in_cells(left, levels).join(full, CELL).groupBy("latitude", "longitude").agg(
+        here = stored(in_cells(left, levels).join(full.hint("merge"), CELL).groupBy("latitude", "longitude").agg(
             F.min("level").alias("level")), "place-levels")
         found = here if found is None else found.unionByName(here)
-        left = left.join(here, ["latitude", "longitude"], "left_anti")
+        left = left.join(here.hint("merge"), ["latitude", "longitude"], "left_anti")
     # With fewer hotels than wanted anywhere, all there are get compared.
     rest = left.select("latitude", "longitude", F.lit(LEVELS.stop - 1).alias("level"))
-    return places.join(found.unionByName(rest), ["latitude", "longitude"])
+    return places.join(found.unionByName(rest).hint("merge"), ["latitude", "longitude"])
 
 
 def _metres(prefix_a: str, prefix_b: str) -> Column:
@@ -100,11 +103,12 @@ def nearby_hotels(hotels: DataFrame, k: int = 5) -> DataFrame:
         "array<int>"))).select(F.col("hotel_id").alias("neighbour_id"), F.col("latitude").alias("to_latitude"),
                                F.col("longitude").alias("to_longitude"), "level", *_cell())
     nearest = Window.partitionBy("latitude", "longitude").orderBy("distance_m", "neighbour_id")
-    around = rings.join(offered, CELL).select(
+    around = rings.join(offered.hint("merge"), CELL).select(
         "latitude", "longitude", "neighbour_id", _metres("", "to_").alias("distance_m")).withColumn(
         "place_rank", F.row_number().over(nearest)).where(F.col("place_rank") <= k + 1)
     lists = around.groupBy("latitude", "longitude").agg(F.sort_array(F.collect_list(
         F.struct("place_rank", "neighbour_id", "distance_m"))).alias("around"))
     others = F.slice(F.filter("around", lambda n: n["neighbour_id"] != F.col("hotel_id")), 1, k)
-    return hotels.join(lists, ["latitude", "longitude"]).select("hotel_id", F.posexplode(others).alias("at", "near")).select(
+    found = hotels.join(lists.hint("merge"), ["latitude", "longitude"])
+    return found.select("hotel_id", F.posexplode(others).alias("at", "near")).select(
         "hotel_id", (F.col("at") + 1).alias("rank"), "near.neighbour_id", "near.distance_m")

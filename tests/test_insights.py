@@ -38,6 +38,12 @@ def test_nearest_hotels_anywhere_on_the_globe(spark):
     assert len(few) == 6 and nearby_hotels(rows.limit(0)).count() == nearby_hotels(rows.limit(1)).count() == 0
 
 
+def test_no_side_of_the_neighbour_search_is_sent_to_every_executor(spark):
+    spots = [(f"h{i}", 21.0 + i % 20 / 100, 105.0 + i // 20 / 100) for i in range(200)]
+    plan = nearby_hotels(spark.createDataFrame(spots, "hotel_id string, latitude double, longitude double"))
+    assert "Broadcast" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_items_cost_only_themselves(spark):
     texts = ['[{"type":"a","rating":3},"x",3,null,{"type":5,"rating":3},{"type":"a","rating":"4"},{"type":"a","rating":4.5}]',
              '{"type":"a","rating":1}', "[]", '[{"type":"a","rating":1}] x', '[{"type":"a","rating":1}]]', None, "",
