@@ -4,8 +4,8 @@ A tokenizer definition says how a text is normalised, split into pre-tokens and
 bytes; its BPE model then merges each pre-token by itself. Pre-tokens never reach from a
 non-space character over a following space, so texts may be cut there. The parts, mostly
 single words, repeat a lot: of many texts at once, each distinct part is looked up once, and
-each Python worker remembers the ids of those it has seen and calls the model for new
-pre-tokens only.
+each Python worker remembers the ids of those it has seen lately and calls the model for new
+pre-tokens only. What it remembers is bounded in bytes, however many or long the words are.
 """
 
 from __future__ import annotations
@@ -23,10 +23,16 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-#: Parts and pre-tokens a worker remembers (about 200 bytes each) before it starts afresh.
-REMEMBERED = 650_000
+#: Parts and pre-tokens a worker remembers in dicts (about 200 bytes each) before it starts afresh.
+REMEMBERED = 100_000
+#: Longer ones hardly repeat and are not remembered there.
+LONGEST_REMEMBERED = 200
+#: Bytes of the parts of many texts, with their ids, that a worker remembers in Arrow arrays.
+REMEMBERED_BYTES = 12 << 20
+#: Of these, the bytes that say where a part and its ids end.
+OFFSETS = 8
 #: Bytes of text encoded at once, which bounds the memory of a Python worker.
-TEXT_AT_ONCE = 8 << 20
+TEXT_AT_ONCE = 4 << 20
 ID_TYPE = np.dtype("<u4")
 
 #: Below this character, letters are normalised one by one and a run of them is one pre-token.
@@ -45,16 +51,21 @@ def byte_characters() -> list[str]:
 
 
 class _Memory(dict):
-    """A mapping that works out missing entries and forgets all of them when it is full."""
+    """A mapping that works out missing entries and forgets all of them when it is full.
+
+    Entries with long keys are worked out each time.
+    """
 
     def __init__(self, work_out, limit: int):
         super().__init__()
         self._work_out, self._limit = work_out, limit
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= self._limit:
-            self.clear()
-        value = self[key] = self._work_out(key)
+        value = self._work_out(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            if len(self) >= self._limit:
+                self.clear()
+            self[key] = value
         return value
 
 
@@ -64,6 +75,39 @@ def _listed(parts: pa.Array) -> list[str]:
     return pc.binary_join(whole, " ")[0].as_py().split(" ") if len(parts) else []
 
 
+def _id_lists(packed: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // ID_TYPE.itemsize
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), ID_TYPE)))
+
+
+class _RecentParts:
+    """Ids of distinct parts; those used last are remembered, up to a number of bytes.
+
+    Arrow arrays take a fraction of the memory of a dict of Python objects.
+    """
+
+    def __init__(self, work_out, limit: int):
+        self._work_out, self._limit = work_out, limit
+        self._parts, self._ids = pa.array([], pa.string()), _id_lists([])
+
+    def look_up(self, parts: pa.Array) -> pa.ListArray:
+        """The ids of each of the ``parts``, which are distinct and hold no spaces."""
+        at = pc.index_in(parts, self._parts).fill_null(-1).to_numpy()
+        is_new = at < 0
+        new = parts.filter(pa.array(is_new))
+        new_ids = _id_lists([self._work_out(p) for p in _listed(new)])
+        at = np.where(is_new, len(self._parts) + np.cumsum(is_new) - 1, at)
+        unused = np.ones(len(self._parts) + len(new), bool)
+        unused[at] = False
+        order = np.concatenate([at, np.flatnonzero(unused)])  # last used first
+        known, ids = pa.concat_arrays([self._parts, new]), pa.concat_arrays([self._ids, new_ids])
+        sizes = pc.add(pc.binary_length(known), pc.multiply(pc.list_value_length(ids), ID_TYPE.itemsize))
+        ends = np.cumsum(sizes.to_numpy()[order] + OFFSETS, dtype=np.int64)
+        kept = pa.array(order[:np.searchsorted(ends, self._limit, "right")])
+        self._parts, self._ids = known.take(kept), ids.take(kept)
+        return ids.take(pa.array(at))
+
+
 class TextEncoder:
     """Encodes texts to packed little-endian unsigned 32-bit ids, without special tokens.
 
@@ -89,6 +133,7 @@ class TextEncoder:
         self._tokens = _Memory(self._merge, remembered)
         self._parts = _Memory(self._encode_part, remembered)
         self._spaced = _Memory(lambda part: self._encode_part(" " + part), remembered)
+        self._recent = _RecentParts(self._encode_part, REMEMBERED_BYTES)
 
     def _merge(self, pre_token: str) -> bytes:
         if not (pre_token.isascii() and pre_token.isalpha()):  # letters stand for themselves
@@ -121,24 +166,21 @@ class TextEncoder:
         lines = pc.replace_substring(texts.fill_null("").cast(pa.string()), "\n", " ")
         parts = pc.split_pattern(pc.replace_substring_regex(lines, _END_OF_WORD, r"\1 \2"), " ")
         coded = parts.flatten().dictionary_encode()
-        is_word = pc.ascii_is_alpha(coded.dictionary)
-        words, others = (_listed(coded.dictionary.filter(m)) for m in (is_word, pc.invert(is_word)))
-        found = [self._tokens[w.lower()] for w in words] + [self._parts[p] for p in others]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int64) // ID_TYPE.itemsize
-        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), ID_TYPE)))
-        first = is_word.to_numpy(zero_copy_only=False)
-        place = np.where(first, np.cumsum(first), len(words) + np.cumsum(~first)) - 1  # in ``found``
-        of_parts = ids.take(pa.array(place[coded.indices.to_numpy()]))
+        of_parts = self._recent.look_up(coded.dictionary).take(coded.indices)
         flat, ends = of_parts.values.to_numpy(), of_parts.offsets.to_numpy()[parts.offsets.to_numpy()]
         return [flat[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)]
 
 
 def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """``batch`` in slices of about TEXT_AT_ONCE bytes in its column ``text``, or one longer text."""
+    """``batch`` in slices of about TEXT_AT_ONCE bytes in its column ``text``, or one longer text.
+
+    What a slice needed for a while is given back before the next, as Arrow would keep it.
+    """
     sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy().astype(np.int64)
     starts = np.flatnonzero(np.diff(np.cumsum(sizes) // TEXT_AT_ONCE, prepend=-1))
     for start, end in zip(starts, np.append(starts[1:], batch.num_rows), strict=False):
         yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=2)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -160,6 +162,18 @@ def test_many_texts_are_encoded_by_their_distinct_words(word_definition):
     assert [s.num_rows for s in text_slices(rows)] == [2, 3] and not [*text_slices(rows[:0])]
 
 
+@pytest.mark.parametrize("words", [map("".join, product("abcdefghijklm", repeat=5)),
+                                   (f"{i}" + "\t" * 50_000 for i in range(800))], ids=["many", "long"])
+def test_encoders_remember_words_in_bounded_memory(word_definition, words):
+    encoder, before = TextEncoder(word_definition), pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode_all(pa.array([" ".join(words)]))
+        assert tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before < 30 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_quality_rules(spark, docs, no_docs):
     rows = [(1, PROSE * 1 + prose(1)), (2, "spam " * 200), (3, "% # & " * 80), (4, None), (5, "a b c a b c\nx\n\nx")]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
